@@ -94,8 +94,9 @@ def catalog_difference(long_a: DataFrame, long_b: DataFrame, metrics: tuple[str,
     (NULL differs from any number).  Columns: companyId, year, label, metric, a_total, b_total."""
     key = ["companyId", "year", "label", "metric"]
     a = long_a.where(F.col("metric").isin(*metrics)).groupBy(*key).agg(F.sum("value").alias("a_total"))
-    b = long_b.where(F.col("metric").isin(*metrics)).groupBy(*key).agg(F.sum("value").alias("b_total"))
-    both = a.join(b, [a[c].eqNullSafe(b[c]) for c in key], "full_outer").select(
-        *[F.coalesce(a[c], b[c]).alias(c) for c in key], "a_total", "b_total"
+    b = long_b.where(F.col("metric").isin(*metrics)).groupBy(*key).agg(F.sum("value").alias("b_total")) \
+        .select(*[F.col(c).alias(f"b_{c}") for c in key], "b_total")
+    both = a.join(b, [F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in key], "full_outer").select(
+        *[F.coalesce(F.col(c), F.col(f"b_{c}")).alias(c) for c in key], "a_total", "b_total"
     )
     return both.where(~F.col("a_total").eqNullSafe(F.col("b_total")))

@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+LOCAL_CONF = {
+    "spark.driver.memory": "8g",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "formtally", **conf: str) -> SparkSession:
     """Get or create a session with the settings the jobs rely on (UTC, adaptive
@@ -25,7 +29,8 @@ def build_session(master: str | None = None, app_name: str = "formtally", **conf
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **conf}.items():
+    local = {**LOCAL_CONF} if (master or "").startswith("local") else {}
+    for key, value in {**DEFAULT_CONF, **local, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
