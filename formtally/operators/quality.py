@@ -34,14 +34,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _period_micros(period: str = "period") -> F.Column:
+def period_micros(period: str = "period") -> F.Column:
     """Start of the period day at 00:00 UTC, in microseconds since the epoch."""
     return F.unix_date(F.col(period)).cast("long") * DAY_MICROS
 
 
-def _late_days(created: str = "created_at", period: str = "period") -> F.Column:
+def late_days(created: str = "created_at", period: str = "period") -> F.Column:
     """Whole days from period + 90 days to arrival; negative when on time."""
-    lateness = F.unix_micros(F.col(created)) - (_period_micros(period) + LATE_DAYS * DAY_MICROS)
+    lateness = F.unix_micros(F.col(created)) - (period_micros(period) + LATE_DAYS * DAY_MICROS)
     return F.floor(lateness / F.lit(DAY_MICROS)).cast("int")
 
 
@@ -69,7 +69,7 @@ def late_submissions(tables: Tables) -> DataFrame:
     parts = []
     for form in FORMS:
         late = tables.form(form).select("id", "companyId", "period", "created_at") \
-            .withColumn("days_late", _late_days()).where(F.col("days_late") >= 0)
+            .withColumn("days_late", late_days()).where(F.col("days_late") >= 0)
         parts.append(late.dropDuplicates(["id"]).select(F.lit(form).alias("form"), *late.columns))
     return _union(parts)
 
@@ -88,7 +88,7 @@ def submission_latency(tables: Tables) -> DataFrame:
         subs = distinct_submissions(tables.form(form), ["period", "created_at"])
         delays = filed_labels(form, subs).where(F.col("label").isNotNull()).select(
             F.lit(form).alias("form"), "year", "label",
-            ((F.unix_micros("created_at") - _period_micros()) / F.lit(DAY_MICROS)).alias("delay"),
+            ((F.unix_micros("created_at") - period_micros()) / F.lit(DAY_MICROS)).alias("delay"),
         )
         parts.append(delays)
     delays = _union(parts)
