@@ -29,6 +29,23 @@ def _metric_expr(metric: Metric) -> Column:
     return total
 
 
+def metric_columns(catalog: Catalog, form: str) -> list[Column]:
+    """The form's metrics (as doubles) from ``sumN`` field-sum columns."""
+    return [_metric_expr(m).cast("double").alias(m.name) for m in catalog.for_form(form)]
+
+
+def field_sums(rows: DataFrame, form: str, catalog: Catalog) -> DataFrame:
+    """Sum every field the catalog reads per company and period date (quarterly forms) or
+    per company and year (annual form).  Columns: companyId, period, year, sumN..."""
+    fields = sorted({n for m in catalog.for_form(form) for n in m.fields})
+    sums = [F.sum(f"field{n}").alias(f"sum{n}") for n in fields]
+    if form in ANNUAL_FORMS:
+        return rows.groupBy("companyId", report_year("period").alias("year")).agg(*sums) \
+            .select("companyId", F.lit(None).cast("date").alias("period"), "year", *[f"sum{n}" for n in fields])
+    return rows.groupBy("companyId", "period").agg(*sums) \
+        .select("companyId", "period", report_year("period").alias("year"), *[f"sum{n}" for n in fields])
+
+
 def check_catalog_columns(form_df: DataFrame, form: str, catalog: Catalog) -> None:
     """Fail when a field the catalog sums is not a column of the form table."""
     missing = sorted({f"field{n}" for m in catalog.for_form(form) for n in m.fields} - set(form_df.columns))

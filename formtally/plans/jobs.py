@@ -264,6 +264,19 @@ def report_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def report_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the open-window keyed report as a table by yearly arrival increments (the
+    last one run twice, which changes nothing) and read the committed table."""
+    from formtally.plans import incremental
+
+    t = _tables(spark, source_dir)
+    store = fresh_dir(spark, "keyed-table")
+    cutoffs = incremental.arrival_cutoffs(t, step_months=12)
+    for cut in cutoffs + cutoffs[-1:]:
+        incremental.run_increment(spark, t, t.roster, store, cut, OPEN_WINDOW_START, None, RUN_DATE)
+    return incremental.read_report(spark, store)
+
+
 # ---- roster ----------------------------------------------------------------------------------
 
 def roster_by_name(spark: SparkSession, source_dir: str) -> DataFrame:

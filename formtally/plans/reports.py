@@ -144,13 +144,9 @@ def report_dense(tables: Tables, roster: DataFrame, start=None, end=None, as_of=
     return _explode_cells(joined, catalog).select(*REPORT_COLUMNS)
 
 
-def keyed_candidates(tables: Tables, roster: DataFrame, window: Window,
-                     catalog: Catalog = CATALOG_B) -> tuple[DataFrame, DataFrame]:
-    """Company sums matched to the keyed roster, and each reference's chosen company.
-
-    Returns (rows, chosen): ``rows`` are wide sums (with ref) under the INN chosen
-    for their ref; ``chosen`` holds one (ref, name, inn) per reference reached, from
-    its row with the least (form rank, companyId)."""
+def keyed_wide(tables: Tables, window: Window, catalog: Catalog = CATALOG_B) -> DataFrame:
+    """Company sums in the window with the keyed report's checks attached: the job fails
+    on a non-integer company INN or on a quarterly row outside a quarter-end month."""
     wide = wide_rows(tables, catalog, window.filter_start, window.filter_end)
     off_month = None
     for form in ("RA", "OZ"):
@@ -162,12 +158,20 @@ def keyed_candidates(tables: Tables, roster: DataFrame, window: Window,
         tables.companies, off_month["companyId"] == tables.companies["id"], "left_semi"
     )
     off_count = registered.agg(F.count(F.lit(1))).scalar()
-    wide = wide.withColumn(
+    return wide.withColumn(
         "inn", strict_company_inn(tables, window.filter_start, window.filter_end)
     ).withColumn(
         "label", guarded(F.col("label"), off_count, "quarterly form row outside a quarter-end month")
     )
-    register = R.keyed_roster(roster).select("inn", "ref")
+
+
+def choose_keyed(wide: DataFrame, register: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Match wide sums (integer ``inn``) to the keyed roster (``inn, ref``) and pick each
+    reference's company.
+
+    Returns (rows, chosen): ``rows`` are wide sums (with ref) under the INN chosen
+    for their ref; ``chosen`` holds one (ref, name, inn) per reference reached, from
+    its row with the least (form rank, companyId)."""
     candidates = wide.join(register, "inn")
     chosen = (
         candidates.groupBy("ref")
@@ -178,6 +182,21 @@ def keyed_candidates(tables: Tables, roster: DataFrame, window: Window,
     return rows, chosen
 
 
+def keyed_candidates(tables: Tables, roster: DataFrame, window: Window,
+                     catalog: Catalog = CATALOG_B) -> tuple[DataFrame, DataFrame]:
+    """``choose_keyed`` over the window's company sums and the keyed roster."""
+    register = R.keyed_roster(roster).select("inn", "ref")
+    return choose_keyed(keyed_wide(tables, window, catalog), register)
+
+
+def keyed_grid(rows: DataFrame, chosen: DataFrame, window: Window, catalog: Catalog = CATALOG_B) -> DataFrame:
+    """The keyed report rows from matched sums and chosen references."""
+    cells = last_value_cells(rows, ["ref", "year", "label"])
+    grid = _grid(chosen, window)
+    joined = grid.join(cells, ["ref", "year", "label", "form"], "left")
+    return _explode_cells(joined, catalog).select(*REPORT_COLUMNS)
+
+
 def last_value_cells(rows: DataFrame, key: list[str]) -> DataFrame:
     """Per ``key`` and form, the packed metrics of the row with the greatest (companyId,
     period date): the last contributing group wins, even when its sums are NULL."""
@@ -198,10 +217,7 @@ def report_keyed(tables: Tables, roster: DataFrame, start=None, end=None, as_of=
     year, label, metric, value."""
     window = keyed_window(start, end, as_of)
     rows, chosen = keyed_candidates(tables, roster, window, catalog)
-    cells = last_value_cells(rows, ["ref", "year", "label"])
-    grid = _grid(chosen, window)
-    joined = grid.join(cells, ["ref", "year", "label", "form"], "left")
-    return _explode_cells(joined, catalog).select(*REPORT_COLUMNS)
+    return keyed_grid(rows, chosen, window, catalog)
 
 
 def sparse_rows(tables: Tables, roster: DataFrame, catalog: Catalog = CATALOG_A) -> DataFrame:
