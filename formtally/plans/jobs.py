@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.catalog import CATALOG_A, CATALOG_B, DIFFERING_METRICS, FORMS, Catalog
+from formtally.catalog import CATALOG_A, CATALOG_B, DIFFERING_METRICS, FORM_TABLE, FORMS, Catalog
 from formtally.functions.inn import lenient_integer
 from formtally.functions.periods import calendar_label, in_window, spine_column
 from formtally.functions.text import float_literal, plain_decimal
@@ -277,6 +277,16 @@ def report_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     return incremental.read_report(spark, store)
 
 
+def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot the company register and the form tables with declared types, clustered
+    by company id, and report the rows each snapshot holds."""
+    from formtally.sources import snapshot
+
+    tables = ["companies", *FORM_TABLE.values()]
+    sources = {t: snapshot.read_parquet_declared(spark, source_dir, t) for t in tables}
+    return snapshot.snapshot_tables(spark, sources, fresh_dir(spark, "snapshot"))
+
+
 # ---- roster ----------------------------------------------------------------------------------
 
 def roster_by_name(spark: SparkSession, source_dir: str) -> DataFrame:

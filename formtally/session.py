@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Report plans carry many aliased metric columns; inferring constraints over all
+    # alias combinations costs more than the few null filters it would add.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 LOCAL_CONF = {
