@@ -3,8 +3,8 @@
 * ``claims_forecast``: next-quarter Claims_count per company, a damped blend of a
   per-company least-squares trend (``regr_slope``/``regr_intercept``), the same
   quarter a year before and the recent mean.
-* ``submission_anomaly_scores``: robust z-scores of each submission's fields
-  against the company's and the platform's medians and MADs (sketch medians).
+* ``submission_anomaly_scores``: z-scores of each submission's fields on a signed
+  log scale against the company's and the platform's history.
 * ``late_filing_risk``: probability that a company's next form arrives more
   than 90 days late; a Beta-Binomial (empirical Bayes) rate that shrinks each
   company's recent lateness toward the platform rate.
@@ -19,8 +19,6 @@ from formtally.catalog import FORM_FIELDS, FORMS
 from formtally.functions.periods import quarter_ordinal
 from formtally.operators.quality import DAY_MICROS, LATE_DAYS, filed_labels
 
-MAD_SCALE = 1.4826
-SKETCH_ACCURACY = 1_000
 
 
 def _year(q: F.Column) -> F.Column:
@@ -63,53 +61,59 @@ def claims_forecast(quarter_claims: DataFrame, min_history: int = 1) -> DataFram
     )
 
 
-def submission_anomaly_scores(forms: dict[str, DataFrame]) -> DataFrame:
+def _log_scale(col: F.Column) -> F.Column:
+    """Signed log1p: keeps order and sign, tames amounts spanning many magnitudes."""
+    return F.signum(col) * F.log1p(F.abs(col))
+
+
+def submission_anomaly_scores(forms: dict[str, DataFrame], min_history: int = 5) -> DataFrame:
     """Score every distinct submission by its most unusual field.
 
-    For each form field, a robust z-score ``|x - median| / (1.4826 * MAD)`` is taken
-    against the company's history and against the platform; the submission score is
-    the largest of them (0 when every field is NULL).  Medians and MADs come from
-    ``percentile_approx`` sketches, which aggregate map-side, so a company with a
-    large share of rows costs nothing extra.  Columns: form, id, companyId, period,
-    score, company_score, platform_score, top_field."""
+    Each field is put on a signed log scale; its z-score is taken against the
+    company's mean and standard deviation (companies with at least
+    ``min_history`` values of that field) and against the platform's.  The
+    submission score is the largest z over its fields and both baselines (0 when
+    every field is NULL).  All statistics are sums and counts, which aggregate
+    map-side, so a company holding a large share of the rows costs no skew.
+    Columns: form, id, companyId, period, score, company_score, platform_score,
+    top_field."""
     parts = []
     for form in FORMS:
         fields = [f"field{n}" for n in FORM_FIELDS[form]]
         subs = forms[form].dropDuplicates(["id"])
-        x = {f: F.col(f).cast("double") for f in fields}
-        medians = [F.percentile_approx(x[f], 0.5, SKETCH_ACCURACY).alias(f"m_{f}") for f in fields]
-        comp_med = subs.groupBy("companyId").agg(*medians)
-        plat_med = subs.agg(F.struct(*medians).alias("m")).scalar()
-        with_med = subs.join(comp_med, "companyId")
-        comp_mad = with_med.groupBy("companyId").agg(*[
-            F.percentile_approx(F.abs(x[f] - F.col(f"m_{f}")), 0.5, SKETCH_ACCURACY).alias(f"d_{f}")
-            for f in fields
-        ])
-        scored = with_med.join(comp_mad, "companyId")
-        plat = [plat_med[f"m_{f}"] for f in fields]
-        plat_mad = subs.agg(F.struct(*[
-            F.percentile_approx(F.abs(x[f] - plat[i]), 0.5, SKETCH_ACCURACY).alias(f"d_{f}")
-            for i, f in enumerate(fields)
-        ]).alias("d")).scalar()
-        plat_mad_cols = [plat_mad[f"d_{f}"] for f in fields]
-
-        def z(value, center, spread):
-            return F.when(spread > 0, F.abs(value - center) / (F.lit(MAD_SCALE) * spread)) \
-                .when(value.isNotNull() & (value != center), F.lit(None).cast("double"))
-
-        comp_z = [z(x[f], F.col(f"m_{f}"), F.col(f"d_{f}")) for f in fields]
-        plat_z = [z(x[f], plat[i], plat_mad_cols[i]) for i, f in enumerate(fields)]
-        comp_score = F.greatest(*[F.coalesce(c, F.lit(0.0)) for c in comp_z])
-        plat_score = F.greatest(*[F.coalesce(c, F.lit(0.0)) for c in plat_z])
-        best = F.greatest(*[
-            F.struct(F.greatest(F.coalesce(c, F.lit(0.0)), F.coalesce(p, F.lit(0.0))).alias("z"), F.lit(f).alias("f"))
-            for c, p, f in zip(comp_z, plat_z, fields)
-        ])
-        parts.append(scored.select(
+        logged = subs.select("id", "companyId", "period", *[_log_scale(F.col(f).cast("double")).alias(f) for f in fields])
+        stats = []
+        for f in fields:
+            stats += [F.avg(f).alias(f"mu_{f}"), F.stddev_pop(f).alias(f"sd_{f}"), F.count(f).alias(f"n_{f}")]
+        company = logged.groupBy("companyId").agg(*stats)
+        platform = logged.agg(F.struct(*stats).alias("p")).scalar()
+        scored = logged.join(company, "companyId")
+
+        def z(value, mean, spread, enough=F.lit(True)):
+            return F.when(enough & (spread > 0), F.abs(value - mean) / spread)
+
+        zs = scored.select(
+            "id", "companyId", "period",
+            *[z(F.col(f), F.col(f"mu_{f}"), F.col(f"sd_{f}"), F.col(f"n_{f}") >= min_history).alias(f"cz_{f}")
+              for f in fields],
+            *[z(F.col(f), platform[f"mu_{f}"], platform[f"sd_{f}"]).alias(f"pz_{f}") for f in fields],
+        )
+        zero = F.lit(0.0)
+        per_field = zs.select(
+            "id", "companyId", "period",
+            F.greatest(*[F.coalesce(F.col(f"cz_{f}"), zero) for f in fields]).alias("company_score"),
+            F.greatest(*[F.coalesce(F.col(f"pz_{f}"), zero) for f in fields]).alias("platform_score"),
+            F.greatest(*[
+                F.struct(F.greatest(F.coalesce(F.col(f"cz_{f}"), zero), F.coalesce(F.col(f"pz_{f}"), zero)).alias("z"),
+                         F.lit(f).alias("f"))
+                for f in fields
+            ]).alias("best"),
+        )
+        parts.append(per_field.select(
             F.lit(form).alias("form"), "id", "companyId", "period",
-            F.greatest(comp_score, plat_score).alias("score"),
-            comp_score.alias("company_score"), plat_score.alias("platform_score"),
-            F.when(best["z"] > 0, best["f"]).alias("top_field"),
+            F.greatest("company_score", "platform_score").alias("score"),
+            "company_score", "platform_score",
+            F.when(F.col("best.z") > 0, F.col("best.f")).alias("top_field"),
         ))
     out = parts[0]
     for part in parts[1:]:
