@@ -185,7 +185,7 @@ def active_companies_dense(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def active_companies_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    _, chosen = reports.keyed_candidates(t, t.roster, keyed_window(SAMPLE_START, SAMPLE_END))
+    _, chosen = reports.keyed_candidates(t, t.roster, keyed_window(SAMPLE_START, SAMPLE_END), strict=False)
     return chosen
 
 

@@ -183,10 +183,18 @@ def choose_keyed(wide: DataFrame, register: DataFrame) -> tuple[DataFrame, DataF
 
 
 def keyed_candidates(tables: Tables, roster: DataFrame, window: Window,
-                     catalog: Catalog = CATALOG_B) -> tuple[DataFrame, DataFrame]:
-    """``choose_keyed`` over the window's company sums and the keyed roster."""
+                     catalog: Catalog = CATALOG_B, strict: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``choose_keyed`` over the window's company sums and the keyed roster.
+
+    ``strict=False`` skips the report's input checks: companies without an integer
+    INN simply match no roster entry."""
     register = R.keyed_roster(roster).select("inn", "ref")
-    return choose_keyed(keyed_wide(tables, window, catalog), register)
+    if strict:
+        wide = keyed_wide(tables, window, catalog)
+    else:
+        wide = wide_rows(tables, catalog, window.filter_start, window.filter_end) \
+            .withColumn("inn", strict_integer("inn"))
+    return choose_keyed(wide, register)
 
 
 def keyed_grid(rows: DataFrame, chosen: DataFrame, window: Window, catalog: Catalog = CATALOG_B) -> DataFrame:
