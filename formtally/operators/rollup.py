@@ -116,15 +116,20 @@ def company_sums(
     ).withColumn("form", F.lit(form)).withColumn("form_rank", F.lit(FORM_RANK[form]))
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def metric_array(catalog: Catalog, form: str, zero: bool = False) -> Column:
-    """The form's metrics of one wide row as ``array<struct<metric, value>>``."""
-    return F.array(*[
-        F.struct(
-            F.lit(name).alias("metric"),
-            (F.lit(0.0) if zero else F.col(name)).cast("double").alias("value"),
-        )
+    """The form's metrics of one wide row as ``array<struct<metric, value>>``.
+
+    Built as one SQL expression so that the whole array crosses to the JVM in a
+    single call."""
+    items = ", ".join(
+        f"named_struct('metric', '{name}', 'value', CAST({'0.0' if zero else _quote(name)} AS DOUBLE))"
         for name in catalog.names(form)
-    ])
+    )
+    return F.expr(f"array({items})")
 
 
 def zero_metrics(catalog: Catalog, form_col: Column) -> Column:
