@@ -125,12 +125,17 @@ def field_null_rates(tables: Tables) -> DataFrame:
 
 def orphan_forms(tables: Tables) -> DataFrame:
     """Form rows naming a company id missing from the register, per form and id.
+
+    Unknown ids are found on distinct company ids (reduced map-side); rows are
+    counted per (companyId, id), which spreads a hot company over many tasks.
     Columns: form, companyId, rows, distinct_ids."""
     register = tables.companies.select(F.col("id").alias("companyId"))
     parts = []
     for form in FORMS:
-        per_id = tables.form(form).groupBy("companyId", "id").agg(F.count(F.lit(1)).alias("c"))
-        orphans = per_id.join(register, "companyId", "left_anti")
+        rows = tables.form(form)
+        unknown = rows.select("companyId").distinct().join(register, "companyId", "left_anti")
+        per_id = rows.groupBy("companyId", "id").agg(F.count(F.lit(1)).alias("c"))
+        orphans = per_id.join(unknown, "companyId", "left_semi")
         parts.append(orphans.groupBy("companyId").agg(
             F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_ids")
         ).select(F.lit(form).alias("form"), "companyId", "rows", "distinct_ids"))

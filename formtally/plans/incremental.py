@@ -72,13 +72,13 @@ def _check_batch(tables: Tables, batch: dict[str, DataFrame]) -> DataFrame:
     Returns the touched company ids."""
     touched = None
     for form, rows in batch.items():
-        ids = rows.select("companyId", "period", F.lit(form).alias("form"))
+        off_month = F.lit(False) if form == "RCP" else report_label("period").isNull()
+        ids = rows.groupBy("companyId").agg(F.max(off_month).alias("off_month"))
         touched = ids if touched is None else touched.unionByName(ids)
+    touched = touched.groupBy("companyId").agg(F.max("off_month").alias("off_month"))
     register = tables.companies.select(F.col("id").alias("companyId"), "inn")
     known = touched.join(register, "companyId")
-    bad = known.where(
-        strict_integer("inn").isNull() | ((F.col("form") != "RCP") & report_label("period").isNull())
-    ).agg(F.count(F.lit(1))).scalar()
+    bad = known.where(strict_integer("inn").isNull() | F.col("off_month")).agg(F.count(F.lit(1))).scalar()
     return known.select(
         F.when(bad > 0, F.raise_error(F.lit("new rows break the keyed report's input rules")))
         .otherwise(F.col("companyId")).alias("companyId")

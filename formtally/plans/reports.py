@@ -59,7 +59,7 @@ def strict_company_inn(tables: Tables, start: dt.date | None, end: dt.date | Non
     companies with a malformed INN, before any narrowing to the roster."""
     filers = None
     for form in FORMS:
-        ids = tables.form(form).where(in_window("period", start, end)).select("companyId")
+        ids = tables.form(form).where(in_window("period", start, end)).select("companyId").distinct()
         filers = ids if filers is None else filers.unionByName(ids)
     malformed = tables.companies.where(strict_integer("inn").isNull())
     bad = malformed.join(filers, malformed["id"] == filers["companyId"], "left_semi") \
@@ -152,7 +152,7 @@ def keyed_wide(tables: Tables, window: Window, catalog: Catalog = CATALOG_B) ->
     for form in ("RA", "OZ"):
         rows = tables.form(form).where(
             in_window("period", window.filter_start, window.filter_end) & report_label("period").isNull()
-        ).select("companyId")
+        ).select("companyId").distinct()
         off_month = rows if off_month is None else off_month.unionByName(rows)
     registered = off_month.join(
         tables.companies, off_month["companyId"] == tables.companies["id"], "left_semi"
