@@ -29,6 +29,13 @@ def strict_integer(col: Column | str) -> Column:
     return F.when(col.rlike(_STRICT), col.try_cast("long"))
 
 
+def signed_integer(col: Column | str) -> Column:
+    """Optionally signed run of ASCII digits whose value fits 64 bits (leading zeros
+    allowed in any number), as bigint; NULL for anything else."""
+    col = _c(col)
+    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("long"))
+
+
 def is_strict_integer(col: Column | str) -> Column:
     return strict_integer(col).isNotNull()
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.functions.inn import guarded, is_blank, strict_integer, trim_spaces
+from formtally.functions.inn import guarded, is_blank, signed_integer, trim_spaces
 
 REF_HEADER = "Ссылка"
 INN_HEADER = "ИНН"
@@ -102,7 +102,7 @@ def drop_empty_inn(roster: DataFrame) -> DataFrame:
 def roster_inn(roster: DataFrame) -> Column:
     """Roster INN as an integer after trimming white space; the job fails if any row of
     ``roster`` has another value."""
-    parsed = strict_integer(trim_spaces("inn"))
+    parsed = signed_integer(trim_spaces("inn"))
     bad = roster.where(parsed.isNull()).agg(F.count(F.lit(1))).scalar()
     return guarded(parsed, bad, "roster INN is not an integer")
 
@@ -111,11 +111,11 @@ def canonical_refs(roster: DataFrame) -> DataFrame:
     """Rewrite every ref as plain integer text when *all* refs (blank-INN rows included)
     are 64-bit integers; otherwise leave every ref unchanged."""
     all_integer = roster.agg(
-        F.coalesce(F.bool_and(strict_integer("ref").isNotNull()), F.lit(True))
+        F.coalesce(F.bool_and(signed_integer("ref").isNotNull()), F.lit(True))
     ).scalar()
     return roster.withColumn(
         "ref",
-        F.when(all_integer, strict_integer("ref").cast("string")).otherwise(F.col("ref")),
+        F.when(all_integer, signed_integer("ref").cast("string")).otherwise(F.col("ref")),
     )
 
 
@@ -135,7 +135,7 @@ def roster_violations(roster: DataFrame) -> DataFrame:
     ``ref_invalid``: ref empty or longer than 255 characters.
     Columns: line_no, reason, ref, inn."""
     keyed = roster.select(
-        "line_no", "ref", "inn", strict_integer(trim_spaces("inn")).alias("inn_value")
+        "line_no", "ref", "inn", signed_integer(trim_spaces("inn")).alias("inn_value")
     )
     invalid = keyed.where(F.col("inn_value").isNull()).select(
         "line_no", F.lit("inn_invalid").alias("reason"), "ref", "inn"
@@ -157,7 +157,7 @@ def strictly_loaded(roster: DataFrame) -> DataFrame:
     broken = roster_violations(roster).agg(F.count(F.lit(1))).scalar()
     return roster.select(
         "ref",
-        guarded(strict_integer(trim_spaces("inn")), broken, "roster violates its load rules").alias("inn"),
+        guarded(signed_integer(trim_spaces("inn")), broken, "roster violates its load rules").alias("inn"),
     )
 
 
@@ -183,7 +183,7 @@ def hash_conflicts(roster: DataFrame) -> DataFrame:
 
     Columns: kind ('inn' or 'ref'), value, distinct_count, rows."""
     keyed = drop_blank_inn(roster).select(
-        "ref", strict_integer(trim_spaces("inn")).alias("inn_value")
+        "ref", signed_integer(trim_spaces("inn")).alias("inn_value")
     )
     by_inn = keyed.where(F.col("inn_value").isNotNull()).groupBy("inn_value").agg(
         F.count_distinct("ref").alias("distinct_count"), F.count(F.lit(1)).alias("rows")
@@ -210,7 +210,7 @@ def integer_roster(roster: DataFrame) -> DataFrame:
     """Roster rows with a non-blank INN that reads as an integer.
     Columns: line_no, ref, name, inn (bigint)."""
     cols = [c for c in ("line_no", "ref", "name") if c in roster.columns]
-    return drop_blank_inn(roster).select(*cols, strict_integer(trim_spaces("inn")).alias("inn")) \
+    return drop_blank_inn(roster).select(*cols, signed_integer(trim_spaces("inn")).alias("inn")) \
         .where(F.col("inn").isNotNull())
 
 

@@ -1,7 +1,7 @@
 -- Roster rows breaking the strict load rules, one per row and rule.
 WITH r AS (
   SELECT line_no, ref, inn,
-    CASE WHEN regexp_full_match(trim(inn, E' \t\n\r\f\v'), '[+-]?[0-9]{1,19}')
+    CASE WHEN regexp_full_match(trim(inn, E' \t\n\r\f\v'), '[+-]?[0-9]+')
          THEN TRY_CAST(trim(inn, E' \t\n\r\f\v') AS BIGINT) END AS v
   FROM roster
 )
