@@ -103,3 +103,27 @@ def test_coverage_counts_add_up(spark, sf001):
     assert row["roster_rows"] == t.roster.count()
     assert row["roster_rows"] == row["blank_inn_rows"] + row["matched_rows"] + row["unmatched_rows"]
     assert 0 < row["matched_companies"] <= t.companies.count()
+
+
+def test_name_mismatch_matches_python(spark, sf001):
+    import re
+    import unicodedata
+
+    t = load_tables(spark, sf001)
+
+    def norm(s):
+        s = unicodedata.normalize("NFKC", s).casefold().strip()
+        return re.sub(r"\s+", " ", s).replace("«", '"').replace("»", '"')
+
+    companies = [(r["id"], r["name"], r["inn"]) for r in t.companies.collect()]
+    expected = set()
+    for r in t.roster.collect():
+        if not (r["inn"].isascii() and r["inn"].isdigit()):
+            continue
+        for cid, cname, cinn in companies:
+            if cinn is None or not (cinn.isascii() and cinn.isdigit()) or int(cinn) != int(r["inn"]):
+                continue
+            if not r["name"] or not cname or norm(r["name"]) != norm(cname):
+                expected.add((r["line_no"], cid))
+    got = {(x["line_no"], x["company_id"]) for x in R.roster_name_mismatch(t.roster, t.companies).collect()}
+    assert got == expected

@@ -200,3 +200,12 @@ def test_window_across_year_end_and_reversed(spark, tables):
     assert cell(dense, "h1", "Q4", "Contracts_Realize") == [2.0]
     keyed = reports.report_keyed(tables, tables.roster, "2024-06-01", "2024-03-01")
     assert keyed.count() == 0
+
+
+def test_sparse_fails_on_the_platform_roster(spark, sf001):
+    # The platform roster has entries with an empty INN, which the strict load rejects.
+    from formtally.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    with pytest.raises(Exception, match="load rules"):
+        reports.report_sparse(t, t.roster).count()
