@@ -20,6 +20,7 @@ from formtally.functions.inn import (
     strict_integer,
 )
 from formtally.functions.periods import quarter_ordinal, report_label, report_year
+from formtally.operators.rollup import cents_to_double, sum_cents
 from formtally.operators.stats import exact_median, nearest_rank, order_statistics
 from formtally.sources.tables import Tables
 
@@ -260,14 +261,14 @@ def inn_checksum_invalid(tables: Tables) -> DataFrame:
 def company_quarter_claims(tables: Tables) -> DataFrame:
     """RA field13 summed per registered company and labelled quarter (NULL when all NULL).
     Columns: companyId, year, label, claims."""
-    per_period = tables.form("RA").groupBy("companyId", "period").agg(F.sum("field13").alias("s"))
+    per_period = tables.form("RA").groupBy("companyId", "period").agg(sum_cents("field13").alias("s"))
     labelled = per_period.select(
         "companyId", report_year("period").alias("year"), report_label("period").alias("label"), "s"
     ).where(F.col("label").isNotNull())
     registered = labelled.join(
         tables.companies.select(F.col("id").alias("companyId")), "companyId", "left_semi"
     )
-    return registered.groupBy("companyId", "year", "label").agg(F.sum("s").cast("double").alias("claims"))
+    return registered.groupBy("companyId", "year", "label").agg(cents_to_double(F.sum("s")).alias("claims"))
 
 
 def claims_by_quarter(tables: Tables) -> DataFrame:

@@ -19,26 +19,46 @@ from formtally.catalog import ANNUAL_FORMS, FORM_RANK, Catalog, Metric
 from formtally.functions.periods import in_window, report_label, report_year
 
 
+def field_cents(field: str) -> Column:
+    """A ``decimal(18,2)`` field as exact integer cents (bigint)."""
+    return (F.col(field) * F.lit(100)).cast("long")
+
+
+def sum_cents(field: str) -> Column:
+    """Exact sum of a two-decimal field as integer cents.
+
+    A ``long`` sum runs in generated code about twice as fast as a wide decimal
+    sum and is just as exact; with ANSI mode an overflow fails the job instead of
+    wrapping."""
+    return F.sum(field_cents(field))
+
+
+def cents_to_double(cents: Column) -> Column:
+    """Integer cents as the double nearest to the exact decimal amount."""
+    return (cents.cast("decimal(38,0)") / F.lit(100).cast("decimal(3,0)")).cast("double")
+
+
 def _metric_expr(metric: Metric) -> Column:
+    """A metric from ``sumN`` cent columns, as a double."""
     if len(metric.fields) == 1:
-        return F.col(f"sum{metric.fields[0]}")
+        return cents_to_double(F.col(f"sum{metric.fields[0]}"))
     total = None
     for n in metric.fields:
-        term = F.coalesce(F.col(f"sum{n}"), F.lit(0))
+        term = F.coalesce(F.col(f"sum{n}"), F.lit(0).cast("long"))
         total = term if total is None else total + term
-    return total
+    return cents_to_double(total)
 
 
 def metric_columns(catalog: Catalog, form: str) -> list[Column]:
     """The form's metrics (as doubles) from ``sumN`` field-sum columns."""
-    return [_metric_expr(m).cast("double").alias(m.name) for m in catalog.for_form(form)]
+    return [_metric_expr(m).alias(m.name) for m in catalog.for_form(form)]
 
 
 def field_sums(rows: DataFrame, form: str, catalog: Catalog) -> DataFrame:
     """Sum every field the catalog reads per company and period date (quarterly forms) or
     per company and year (annual form).  Columns: companyId, period, year, sumN..."""
     fields = sorted({n for m in catalog.for_form(form) for n in m.fields})
-    sums = [F.sum(f"field{n}").alias(f"sum{n}") for n in fields]
+    sums = [sum_cents(f"field{n}").alias(f"sum{n}") for n in fields]
     if form in ANNUAL_FORMS:
         return rows.groupBy("companyId", report_year("period").alias("year")).agg(*sums) \
             .select("companyId", F.lit(None).cast("date").alias("period"), "year", *[f"sum{n}" for n in fields])
@@ -75,7 +95,7 @@ def sum_form(
     rows = form_df
     if start is not None or end is not None:
         rows = rows.where(in_window("period", start, end))
-    sums = [F.sum(f"field{n}").alias(f"sum{n}") for n in fields]
+    sums = [sum_cents(f"field{n}").alias(f"sum{n}") for n in fields]
     if form in ANNUAL_FORMS:
         grouped = rows.groupBy("companyId", report_year("period").alias("year")).agg(*sums)
         keys = [
@@ -92,7 +112,7 @@ def sum_form(
             report_year("period").alias("year"),
             report_label("period").alias("label"),
         ]
-    return grouped.select(*keys, *[_metric_expr(m).cast("double").alias(m.name) for m in metrics])
+    return grouped.select(*keys, *[_metric_expr(m).alias(m.name) for m in metrics])
 
 
 def attach_company(sums: DataFrame, companies: DataFrame) -> DataFrame:
