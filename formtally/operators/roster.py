@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.functions.inn import guarded, is_blank, signed_integer, trim_spaces
+from formtally.functions.inn import digits_integer, guarded, is_blank, signed_integer, trim_spaces
+from formtally.functions.names import fold_case_nfkc
 
 REF_HEADER = "Ссылка"
 INN_HEADER = "ИНН"
@@ -201,8 +202,6 @@ def hash_conflicts(roster: DataFrame) -> DataFrame:
 
 def company_inns(companies: DataFrame) -> DataFrame:
     """Companies with an all-digit INN, as integers.  Columns: id, name, inn."""
-    from formtally.functions.inn import digits_integer
-
     return companies.select("id", "name", digits_integer("inn").alias("inn")).where(F.col("inn").isNotNull())
 
 
@@ -239,8 +238,6 @@ def roster_coverage(roster: DataFrame, companies: DataFrame) -> DataFrame:
 def normalised_name(col: Column | str) -> Column:
     """Name for comparison: Unicode NFKC and case folding, trimmed, inner white space
     collapsed to one space, guillemets turned into straight quotes."""
-    from formtally.functions.names import fold_case_nfkc
-
     folded = fold_case_nfkc(F.col(col) if isinstance(col, str) else col)
     spaced = F.regexp_replace(trim_spaces(folded), r"\s+", " ")
     return F.regexp_replace(spaced, "[«»]", '"')
@@ -265,8 +262,6 @@ def roster_name_mismatch(roster: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def digits_integer_col(col: str) -> Column:
-    from formtally.functions.inn import digits_integer
-
     return digits_integer(col).alias(col)
 
 

@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtally.catalog import CATALOG_A, CATALOG_B, DIFFERING_METRICS, FORM_TABLE, FORMS, Catalog
-from formtally.functions.inn import lenient_integer
-from formtally.functions.periods import calendar_label, in_window, spine_column
+from formtally.functions.inn import digits_integer, lenient_integer
+from formtally.functions.periods import calendar_label, in_window, report_label, report_year, spine_column
 from formtally.functions.text import float_literal, plain_decimal
 from formtally.operators import hierarchy, models, quality, sketches, trends
 from formtally.operators import roster as R
-from formtally.operators.rollup import check_catalog_columns, company_sums
-from formtally.plans import reports
+from formtally.operators.rollup import cents_to_double, check_catalog_columns, company_sums, sum_cents
+from formtally.plans import incremental, reports
 from formtally.plans.windows import dense_window, keyed_window
 from formtally.session import fresh_dir
-from formtally.sources import sinks
+from formtally.sources import sinks, snapshot
 from formtally.sources.tables import Tables, load_tables
 
 SAMPLE_START = "2024-03-01"
@@ -133,8 +133,6 @@ def roster_matched_long(spark: SparkSession, source_dir: str) -> DataFrame:
 def last_value_per_cell(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog-B cells per integer INN, quarter and metric: the value of the contributing
     group with the greatest (companyId, period date).  Columns: inn, year, label, metric, value."""
-    from formtally.functions.inn import digits_integer
-
     t = _tables(spark, source_dir)
     wide = reports.wide_rows(t, CATALOG_B, None, None).withColumn("inn", digits_integer("inn")) \
         .where(F.col("inn").isNotNull() & F.col("label").isNotNull())
@@ -267,8 +265,6 @@ def report_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the open-window keyed report as a table by yearly arrival increments (the
     last one run twice, which changes nothing) and read the committed table."""
-    from formtally.plans import incremental
-
     t = _tables(spark, source_dir)
     store = fresh_dir(spark, "keyed-table")
     cutoffs = incremental.arrival_cutoffs(t, step_months=12)
@@ -280,8 +276,6 @@ def report_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame
 def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the company register and the form tables with declared types, clustered
     by company id, and report the rows each snapshot holds."""
-    from formtally.sources import snapshot
-
     tables = ["companies", *FORM_TABLE.values()]
     sources = {t: snapshot.read_parquet_declared(spark, source_dir, t) for t in tables}
     return snapshot.snapshot_tables(spark, sources, fresh_dir(spark, "snapshot"))
@@ -385,13 +379,11 @@ def distinct_filers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def claims_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    totals = t.form("RA").groupBy("companyId", "period").agg(F.sum("field13").alias("s"))
-    from formtally.functions.periods import report_label, report_year
-
+    totals = t.form("RA").groupBy("companyId", "period").agg(sum_cents("field13").alias("s"))
     per_quarter = totals.select(
         "companyId", report_year("period").alias("year"), report_label("period").alias("label"), "s"
     ).where(F.col("label").isNotNull()).groupBy("companyId", "year", "label") \
-        .agg(F.sum("s").cast("double").alias("claims"))
+        .agg(cents_to_double(F.sum("s")).alias("claims"))
     return sketches.claim_quantiles(per_quarter)
 
 

@@ -1,7 +1,6 @@
 """Roster parsing and roster rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from formtally.operators import roster as R
 from formtally.sources.tables import load_tables
