@@ -19,9 +19,21 @@ from formtally.catalog import ANNUAL_FORMS, FORM_RANK, Catalog, Metric
 from formtally.functions.periods import in_window, report_label, report_year
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _cents_sql(field: str) -> str:
+    return f"CAST({_quote(field)} * 100 AS BIGINT)"
+
+
+def _double_sql(cents_sql: str) -> str:
+    return f"CAST(CAST({cents_sql} AS DECIMAL(38,0)) / CAST(100 AS DECIMAL(3,0)) AS DOUBLE)"
+
+
 def field_cents(field: str) -> Column:
     """A ``decimal(18,2)`` field as exact integer cents (bigint)."""
-    return (F.col(field) * F.lit(100)).cast("long")
+    return F.expr(_cents_sql(field))
 
 
 def sum_cents(field: str) -> Column:
@@ -30,7 +42,7 @@ def sum_cents(field: str) -> Column:
     A ``long`` sum runs in generated code about twice as fast as a wide decimal
     sum and is just as exact; with ANSI mode an overflow fails the job instead of
     wrapping."""
-    return F.sum(field_cents(field))
+    return F.expr(f"sum({_cents_sql(field)})")
 
 
 def cents_to_double(cents: Column) -> Column:
@@ -39,14 +51,12 @@ def cents_to_double(cents: Column) -> Column:
 
 
 def _metric_expr(metric: Metric) -> Column:
-    """A metric from ``sumN`` cent columns, as a double."""
+    """A metric from ``sumN`` cent columns, as a double (one SQL expression)."""
     if len(metric.fields) == 1:
-        return cents_to_double(F.col(f"sum{metric.fields[0]}"))
-    total = None
-    for n in metric.fields:
-        term = F.coalesce(F.col(f"sum{n}"), F.lit(0).cast("long"))
-        total = term if total is None else total + term
-    return cents_to_double(total)
+        cents = _quote(f"sum{metric.fields[0]}")
+    else:
+        cents = " + ".join(f"coalesce({_quote(f'sum{n}')}, CAST(0 AS BIGINT))" for n in metric.fields)
+    return F.expr(_double_sql(f"({cents})"))
 
 
 def metric_columns(catalog: Catalog, form: str) -> list[Column]:
@@ -136,10 +146,6 @@ def company_sums(
     ).withColumn("form", F.lit(form)).withColumn("form_rank", F.lit(FORM_RANK[form]))
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def metric_array(catalog: Catalog, form: str, zero: bool = False) -> Column:
     """The form's metrics of one wide row as ``array<struct<metric, value>>``.
 
