@@ -30,8 +30,8 @@ def test_blank(spark):
 
 
 def test_checksum(spark):
-    # 7707083893 and 500100732259 are well-formed numbers with valid check digits.
-    data = ["7707083893", "7707083894", "500100732259", "500100732250", "77070838", None, " 7707083893"]
+    # Made-up numbers: 1234567894 and 123456789047 carry valid check digits, the others do not.
+    data = ["1234567894", "1234567895", "123456789047", "123456789040", "12345678", None, " 1234567894"]
     ok = values(spark, data, lambda c: inn.inn_format_ok(c) & inn.inn_checksum_ok(c))
     assert ok == [True, False, True, False, False, False, False]
 
