@@ -81,7 +81,12 @@ class Tables:
 
 def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     """Read the company register, the three form tables and the roster from a folder
-    of Parquet tables named ``<table>.parquet``."""
+    of Parquet tables named ``<table>.parquet``.
+
+    Also turns off constraint propagation in the session: the report plans carry
+    many aliased metric columns, and inferring constraints over them costs more
+    optimizer time and memory than the few null filters it would add."""
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     companies = conform(read_table(spark, source_dir, "companies"), COMPANY_SCHEMA)
     forms = {
         code: conform(read_table(spark, source_dir, table), form_schema(code))
