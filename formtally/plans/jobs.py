@@ -352,7 +352,6 @@ inn_collisions = _q(quality.inn_collisions)
 inn_checksum_invalid = _q(quality.inn_checksum_invalid)
 orphan_forms = _q(quality.orphan_forms)
 companies_without_forms = _q(quality.companies_without_forms)
-off_month_forms = _q(quality.off_month_forms)
 duplicate_submissions = _q(quality.duplicate_submissions)
 late_submissions = _q(quality.late_submissions)
 submission_latency = _q(quality.submission_latency)
@@ -366,9 +365,16 @@ outlier_cells = _q(quality.outlier_cells)
 
 
 def write_off_month_quarantine(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
-    """Write the off-month quarterly rows to a quarantine table at ``path`` and return it."""
+    """Write the off-month quarterly rows to a quarantine table at ``path`` (partitioned by
+    form) and return the table as written."""
     sinks.write_partitioned(quality.off_month_forms(_tables(spark, source_dir)), path, ["form"])
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("form", "id", "companyId", "period", "copies")
+
+
+def off_month_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine quarterly rows dated outside a quarter-end month: one row per form and
+    submission id with its copies, written to a quarantine table and read back."""
+    return write_off_month_quarantine(spark, source_dir, fresh_dir(spark, "off-month-quarantine"))
 
 
 # ---- sketches and models ------------------------------------------------------------------------
