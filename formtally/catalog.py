@@ -65,6 +65,10 @@ class Catalog:
     def names(self, form: str | None = None) -> list[str]:
         return [m.name for m in self.metrics if form is None or m.form == form]
 
+    def only(self, names: tuple[str, ...]) -> Catalog:
+        """The catalog cut down to the metrics in ``names``."""
+        return Catalog(self.name, tuple(m for m in self.metrics if m.name in names))
+
     def position(self, name: str) -> int:
         return 1 + [m.name for m in self.metrics].index(name)
 

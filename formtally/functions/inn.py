@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = r"^[+-]?[0-9]{1,19}$"
-_DIGITS = r"^[0-9]+$"
+# \z is the end of the text; $ would also match before a final line feed.
+_STRICT = r"^[+-]?[0-9]{1,19}\z"
+_DIGITS = r"^[0-9]+\z"
 _LONG_MAX = 9223372036854775807
 
 
@@ -33,7 +34,7 @@ def signed_integer(col: Column | str) -> Column:
     """Optionally signed run of ASCII digits whose value fits 64 bits (leading zeros
     allowed in any number), as bigint; NULL for anything else."""
     col = _c(col)
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("long"))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast("long"))
 
 
 def is_strict_integer(col: Column | str) -> Column:
@@ -100,7 +101,7 @@ def _check_digit(col: Column, weights: tuple[int, ...]) -> Column:
 
 def inn_format_ok(col: Column | str) -> Column:
     """Exactly 10 or 12 ASCII digits, no trimming."""
-    return F.coalesce(_c(col).rlike(r"^([0-9]{10}|[0-9]{12})$"), F.lit(False))
+    return F.coalesce(_c(col).rlike(r"^([0-9]{10}|[0-9]{12})\z"), F.lit(False))
 
 
 def inn_checksum_ok(col: Column | str) -> Column:

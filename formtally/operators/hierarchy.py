@@ -2,16 +2,15 @@
 
 Both are iterative DataFrame jobs.  Each round is one join at roster or
 company grain; the loop stops when a round changes nothing (one small count
-per round).  Lineage is cut every few rounds with a reliable ``checkpoint()``
-into the session's shared checkpoint folder, so a lost executor recomputes at
-most a few rounds.
+per round).  Lineage is cut after every round in the session's shared
+checkpoint folder, so a lost executor recomputes one round at most.
 
 * Parent chains use pointer jumping: every round a reference jumps to its
   current ancestor's ancestor, so a chain of length L resolves in log2(L)
   rounds.  References still unresolved after enough rounds to cover the
   longest possible chain lie on or lead into a cycle.
 * Company groups are connected components of the graph linking taxpayer
-  numbers and roster references; labels spread by minimum until stable.
+  numbers and roster references.
 """
 
 from __future__ import annotations
@@ -21,17 +20,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formtally.operators.components import connected_components
 from formtally.operators.roster import company_inns, integer_roster
+from formtally.operators.rollup import cents_to_double
 from formtally.session import work_dir
 
-CHECKPOINT_EVERY = 4
 
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        work_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+def _cut(df: DataFrame) -> DataFrame:
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def parent_links(roster: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def top_parents(roster: DataFrame) -> DataFrame:
     )
     size = links.count()
     rounds = max(1, math.ceil(math.log2(size + 1)) + 1)
-    for round_no in range(1, rounds + 2):
+    for _ in range(rounds + 1):
         other = state.select(
             F.col("ref").alias("o_ref"), F.col("anc").alias("o_anc"),
             F.col("dist").alias("o_dist"), F.col("top").alias("o_top"),
@@ -73,7 +70,7 @@ def top_parents(roster: DataFrame) -> DataFrame:
             F.when(open_, F.col("dist") + F.col("o_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(open_, F.col("o_top")).otherwise(F.col("top")).alias("top"),
         )
-        state = _cut(state, round_no)
+        state = _cut(state)
         if state.where(F.col("top").isNull() & (F.col("dist") <= size)).limit(1).count() == 0:
             break
     resolved = F.col("top").isNotNull()
@@ -102,23 +99,7 @@ def company_groups(companies: DataFrame, roster: DataFrame) -> DataFrame:
     platform = company_inns(companies)
     listed = integer_roster(roster).select("ref", "inn").distinct()
     edges = listed.select(_inn_node("inn").alias("a"), _ref_node("ref").alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    nodes = edges.select(F.col("a").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    round_no = 0
-    while True:
-        round_no += 1
-        spread = edges.join(labels, edges["b"] == labels["node"]) \
-            .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("seen"))
-        updated = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("seen"), F.col("label"))).alias("label"),
-            (F.col("seen") < F.col("label")).alias("moved"),
-        )
-        updated = _cut(updated, round_no)
-        if updated.where(F.col("moved")).limit(1).count() == 0:
-            labels = updated.select("node", "label")
-            break
-        labels = updated.select("node", "label")
+    labels = connected_components(edges).withColumnRenamed("component", "label")
     comp = platform.select("id", _inn_node("inn").alias("node")) \
         .join(labels, "node", "left") \
         .select("id", F.coalesce(F.col("label"), F.col("node")).alias("component"))
@@ -132,15 +113,15 @@ def company_groups(companies: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def parent_rollup_claims(roster: DataFrame, companies: DataFrame, quarter_claims: DataFrame) -> DataFrame:
+def parent_rollup_claims(roster: DataFrame, companies: DataFrame, quarter_cents: DataFrame) -> DataFrame:
     """Roll company quarter claims up to each roster top parent.
 
-    ``quarter_claims``: companyId, year, label, claims.  Companies match a ref by
+    ``quarter_cents``: companyId, year, label, cents.  Companies match a ref by
     integer INN; a ref counts toward its top parent (itself when it has none); each
     company is counted once per top parent.  Columns: top_ref, year, label, claims."""
     tops = top_parents(roster).where(F.col("top_ref").isNotNull()).select("ref", "top_ref")
     ref_inns = integer_roster(roster).select("ref", "inn").distinct()
     platform = company_inns(companies).select(F.col("id").alias("companyId"), "inn")
     members = tops.join(ref_inns, "ref").join(platform, "inn").select("top_ref", "companyId").distinct()
-    return members.join(quarter_claims, "companyId").groupBy("top_ref", "year", "label") \
-        .agg(F.sum("claims").alias("claims"))
+    return members.join(quarter_cents, "companyId").groupBy("top_ref", "year", "label") \
+        .agg(cents_to_double(F.sum("cents")).alias("claims"))

@@ -135,8 +135,8 @@ def orphan_forms(tables: Tables) -> DataFrame:
     for form in FORMS:
         rows = tables.form(form)
         unknown = rows.select("companyId").distinct().join(register, "companyId", "left_anti")
-        per_id = rows.groupBy("companyId", "id").agg(F.count(F.lit(1)).alias("c"))
-        orphans = per_id.join(unknown, "companyId", "left_semi")
+        orphans = rows.select("companyId", "id").join(unknown, "companyId", "left_semi") \
+            .groupBy("companyId", "id").agg(F.count(F.lit(1)).alias("c"))
         parts.append(orphans.groupBy("companyId").agg(
             F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_ids")
         ).select(F.lit(form).alias("form"), "companyId", "rows", "distinct_ids"))
@@ -258,9 +258,9 @@ def inn_checksum_invalid(tables: Tables) -> DataFrame:
     return companies.select("id", "inn", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def company_quarter_claims(tables: Tables) -> DataFrame:
-    """RA field13 summed per registered company and labelled quarter (NULL when all NULL).
-    Columns: companyId, year, label, claims."""
+def company_quarter_cents(tables: Tables) -> DataFrame:
+    """RA field13 summed in cents per registered company and labelled quarter (NULL when all NULL).
+    Columns: companyId, year, label, cents."""
     per_period = tables.form("RA").groupBy("companyId", "period").agg(sum_cents("field13").alias("s"))
     labelled = per_period.select(
         "companyId", report_year("period").alias("year"), report_label("period").alias("label"), "s"
@@ -268,26 +268,32 @@ def company_quarter_claims(tables: Tables) -> DataFrame:
     registered = labelled.join(
         tables.companies.select(F.col("id").alias("companyId")), "companyId", "left_semi"
     )
-    return registered.groupBy("companyId", "year", "label").agg(cents_to_double(F.sum("s")).alias("claims"))
+    return registered.groupBy("companyId", "year", "label").agg(F.sum("s").alias("cents"))
+
+
+def company_quarter_claims(tables: Tables) -> DataFrame:
+    """RA field13 summed per registered company and labelled quarter (NULL when all NULL).
+    Columns: companyId, year, label, claims."""
+    return company_quarter_cents(tables).select("companyId", "year", "label", cents_to_double(F.col("cents")).alias("claims"))
 
 
 def claims_by_quarter(tables: Tables) -> DataFrame:
     """Platform claims (RA field13) and filing companies per report quarter.
     Columns: year, label, claims, companies."""
-    return company_quarter_claims(tables).groupBy("year", "label").agg(
-        F.sum("claims").alias("claims"), F.count(F.lit(1)).alias("companies")
+    return company_quarter_cents(tables).groupBy("year", "label").agg(
+        cents_to_double(F.sum("cents")).alias("claims"), F.count(F.lit(1)).alias("companies")
     )
 
 
 def top_companies_by_claims(tables: Tables, top: int = 10) -> DataFrame:
     """The ``top`` companies by yearly claims, ties by smaller id.
     Columns: year, rank, companyId, name, claims."""
-    yearly = company_quarter_claims(tables).groupBy("companyId", "year").agg(F.sum("claims").alias("claims")) \
-        .where(F.col("claims").isNotNull())
-    order = Window.partitionBy("year").orderBy(F.col("claims").desc(), F.col("companyId"))
+    yearly = company_quarter_cents(tables).groupBy("companyId", "year").agg(F.sum("cents").alias("cents")) \
+        .where(F.col("cents").isNotNull())
+    order = Window.partitionBy("year").orderBy(F.col("cents").desc(), F.col("companyId"))
     ranked = yearly.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     names = tables.companies.select(F.col("id").alias("companyId"), "name")
-    return ranked.join(names, "companyId").select("year", "rank", "companyId", "name", "claims")
+    return ranked.join(names, "companyId").select("year", "rank", "companyId", "name", cents_to_double(F.col("cents")).alias("claims"))
 
 
 def outlier_cells(tables: Tables, threshold: float = 5.0) -> DataFrame:

@@ -19,22 +19,36 @@ REF_HEADER = "Ссылка"
 INN_HEADER = "ИНН"
 MAX_REF_LENGTH = 255
 
-# One CSV field after a separator: a quoted field (doubled inner quotes) or a run
-# without commas and quotes, followed by the next separator or the line end.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)(?=,|$)'
+# Stands for a comma between fields while a line is taken apart.
+_BETWEEN = "\u001e\u001f"
 
 
 def split_csv_line(line: Column) -> Column:
     """CSV fields of one line: comma separated, double-quote enclosure, doubled quotes
-    inside; values unquoted and not trimmed."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    inside; values unquoted and not trimmed.
+
+    The line is walked from quote to quote, whatever the length of a field.  A quote opens a
+    field only at its start; elsewhere in an unquoted field it is a plain character."""
+    pieces = F.split(line, '"', -1)
+
+    def outside(piece: Column) -> Column:
+        return F.replace(piece, F.lit(","), F.lit(_BETWEEN))
+
+    def state(text: Column, quoted: Column, closed: Column) -> Column:
+        return F.struct(text.alias("text"), quoted.alias("quoted"), closed.alias("closed"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        text = so_far["text"]
+        doubled = so_far["closed"]
+        opens = (text == "") | text.endswith(_BETWEEN)
+        return F.when(so_far["quoted"], state(F.concat(text, outside(piece)), F.lit(False), piece == "")) \
+            .when(doubled, state(F.concat(text, F.lit('"'), piece), F.lit(True), F.lit(False))) \
+            .when(opens, state(F.concat(text, piece), F.lit(True), F.lit(False))) \
+            .otherwise(state(F.concat(text, F.lit('"'), outside(piece)), F.lit(False), F.lit(False)))
+
+    start = state(outside(pieces[0]), F.lit(False), F.lit(False))
+    walked = F.aggregate(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), start, step)
+    return F.split(walked["text"], _BETWEEN, -1)
 
 
 def _strip_bom(line: Column) -> Column:
@@ -162,6 +176,15 @@ def strictly_loaded(roster: DataFrame) -> DataFrame:
     )
 
 
+def leniently_loaded(roster: DataFrame) -> DataFrame:
+    """The roster without entries whose INN is blank: (ref, inn bigint).  The job fails before any
+    output when another INN is no integer or its ref is longer than 255 characters; INNs may repeat."""
+    kept = drop_blank_inn(roster)
+    inn = signed_integer(trim_spaces("inn"))
+    broken = kept.where(inn.isNull() | (F.length("ref") > MAX_REF_LENGTH)).agg(F.count(F.lit(1))).scalar()
+    return kept.select("ref", guarded(inn, broken, "roster violates its load rules").alias("inn"))
+
+
 def keyed_roster(roster: DataFrame) -> DataFrame:
     """Roster as the keyed report uses it: blank INNs dropped, INNs as integers (else
     fail), refs canonical when all are integers, latest entry per INN.

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formtally.operators.stats import running_counts
+
 from formtally.functions.periods import quarter_ordinal
 
 
@@ -58,13 +60,12 @@ def year_to_date(report: DataFrame) -> DataFrame:
 def metric_rank(report: DataFrame) -> DataFrame:
     """Rank of each reference within its quarter and metric (ties share a rank).
     Columns: ref, year, label, metric, value, rank, refs."""
-    part = Window.partitionBy("year", "label", "metric")
-    order = part.orderBy(F.col("value").desc())
-    return report.select(
-        "ref", "year", "label", "metric", "value",
-        F.rank().over(order).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(part).alias("refs"),
-    )
+    group = ["year", "label", "metric"]
+    counts = running_counts(report.withColumn("less", -F.col("value")), group, "less") \
+        .select(*group, (-F.col("v")).alias("value"), (F.col("below") + 1).cast("int").alias("rank"))
+    sizes = report.groupBy(*group).agg(F.count(F.lit(1)).alias("refs"))
+    return report.join(counts, [*group, "value"]).join(sizes, group) \
+        .select("ref", "year", "label", "metric", "value", "rank", "refs")
 
 
 def metric_totals(report: DataFrame) -> DataFrame:

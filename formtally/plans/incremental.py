@@ -32,7 +32,7 @@ from formtally.plans import reports
 from formtally.plans.windows import Window, keyed_window
 from formtally.sources.tables import Tables
 
-BATCH_FORMAT = "%Y%m%dT%H%M%S"
+BATCH_FORMAT = "%Y%m%dT%H%M%S.%f"
 REPORT_LOG_SCHEMA = (
     "ref string, name string, inn bigint, year bigint, label string, metric string, value double, batch string"
 )

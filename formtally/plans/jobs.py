@@ -9,6 +9,7 @@ of the open-window keyed export.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,35 +146,69 @@ def last_value_per_cell(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return trends.catalog_difference(
-        reports.metric_long(t, CATALOG_A), reports.metric_long(t, CATALOG_B), DIFFERING_METRICS
+        reports.metric_long(t, CATALOG_A.only(DIFFERING_METRICS)), reports.metric_long(t, CATALOG_B.only(DIFFERING_METRICS)),
+        DIFFERING_METRICS,
     )
 
 
 # ---- reports ------------------------------------------------------------------------------
 
-def report_dense(spark: SparkSession, source_dir: str) -> DataFrame:
+def _exported(report: DataFrame, export: Callable[[DataFrame, str], None], name: str) -> DataFrame:
+    """Compute ``report`` once, write it as a CSV file and return its rows."""
+    spark = report.sparkSession
+    path = fresh_dir(spark, f"{name}-rows")
+    report.write.parquet(path)
+    rows = spark.read.schema(report.schema).parquet(path)
+    export(rows, fresh_dir(spark, f"{name}-csv"))
+    return rows
+
+
+def _dense(spark: SparkSession, source_dir: str, start: str | None, end: str | None) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.report_dense(t, t.roster, SAMPLE_START, SAMPLE_END)
+    report = reports.report_dense(t, R.roster_by_name(t.roster_lines), start, end, as_of=RUN_DATE)
+    return _exported(report, sinks.export_dense_report, "report-dense")
 
 
-def report_dense_default_window(spark: SparkSession, source_dir: str) -> DataFrame:
+def _keyed(spark: SparkSession, source_dir: str, start: str | None, end: str | None) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.report_dense(t, t.roster, None, None, as_of=RUN_DATE)
+    report = reports.report_keyed(t, R.roster_by_name(t.roster_lines), start, end, as_of=RUN_DATE)
+    return _exported(report, sinks.export_keyed_report, "report-keyed")
+
+
+def report_dense(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dense report of the sample window, written as CSV from the raw roster file."""
+    return _dense(spark, source_dir, SAMPLE_START, SAMPLE_END)
+
+
+def report_dense_default_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dense report of the default window before the run date, written as CSV."""
+    return _dense(spark, source_dir, None, None)
 
 
 def report_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _tables(spark, source_dir)
-    return reports.report_keyed(t, t.roster, SAMPLE_START, SAMPLE_END)
+    """The keyed report of the sample window, written as CSV from the raw roster file."""
+    return _keyed(spark, source_dir, SAMPLE_START, SAMPLE_END)
 
 
 def report_keyed_open_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _tables(spark, source_dir)
-    return reports.report_keyed(t, t.roster, OPEN_WINDOW_START, None, as_of=RUN_DATE)
+    """The keyed report from the open window's start to the run date, written as CSV."""
+    return _keyed(spark, source_dir, OPEN_WINDOW_START, None)
+
+
+def _sparse(rows: DataFrame) -> DataFrame:
+    return _exported(rows, sinks.export_sparse_report, "report-sparse").select(*reports.REPORT_COLUMNS)
 
 
 def report_sparse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sparse report, written as fully quoted CSV; a roster that breaks a load rule fails the job."""
+    t = _tables(spark, source_dir)
+    return _sparse(reports.sparse_rows(t, t.roster))
+
+
+def report_sparse_lenient_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sparse report from the raw roster file, whose entries without an INN are skipped."""
     t = _tables(spark, source_dir)
-    return reports.report_sparse(t, t.roster)
+    return _sparse(reports.sparse_rows(t, R.roster_by_position(t.roster_lines), load=R.leniently_loaded))
 
 
 def active_companies_dense(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,7 +368,7 @@ def company_group_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parent_rollup_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return hierarchy.parent_rollup_claims(t.roster, t.companies, quality.company_quarter_claims(t))
+    return hierarchy.parent_rollup_claims(t.roster, t.companies, quality.company_quarter_cents(t))
 
 
 # ---- quality checks ---------------------------------------------------------------------------
@@ -367,8 +402,10 @@ outlier_cells = _q(quality.outlier_cells)
 def write_off_month_quarantine(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
     """Write the off-month quarterly rows to a quarantine table at ``path`` (partitioned by
     form) and return the table as written."""
-    sinks.write_partitioned(quality.off_month_forms(_tables(spark, source_dir)), path, ["form"])
-    return spark.read.parquet(path).select("form", "id", "companyId", "period", "copies")
+    rows = quality.off_month_forms(_tables(spark, source_dir))
+    sinks.write_partitioned(rows, path, ["form"])
+    columns = ["form", "id", "companyId", "period", "copies"]
+    return spark.read.schema(rows.select(*columns).schema).parquet(path).select(*columns)
 
 
 def off_month_forms(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -228,14 +230,15 @@ def report_keyed(tables: Tables, roster: DataFrame, start=None, end=None, as_of=
     return keyed_grid(rows, chosen, window, catalog)
 
 
-def sparse_rows(tables: Tables, roster: DataFrame, catalog: Catalog = CATALOG_A) -> DataFrame:
+def sparse_rows(tables: Tables, roster: DataFrame, catalog: Catalog = CATALOG_A,
+                load: Callable[[DataFrame], DataFrame] = R.strictly_loaded) -> DataFrame:
     """Sparse report rows with ``companyId`` kept for the file order.
 
-    The roster (``ref, inn`` text) must load strictly, else the job fails before any
-    output.  No date filter; sums per company and period date (RA, OZ) or year
+    ``load`` turns the roster (``ref, inn`` text) into (ref, inn bigint) and fails the job
+    before any output when its rules are broken.  No date filter; sums per company and period date (RA, OZ) or year
     (RCP, Q4), NULL kept, NULL label for off months.  Company INN is read
     leniently (integer prefix, else 0) and matched to the roster INN."""
-    register = R.strictly_loaded(roster)
+    register = load(roster)
     wide = wide_rows(tables, catalog, None, None).withColumn("inn", lenient_integer("inn"))
     matched = wide.join(register, "inn")
     cells = matched.select(
@@ -257,7 +260,7 @@ def metric_long(tables: Tables, catalog: Catalog = CATALOG_A, start=None, end=No
     """All form sums melted into one long table, NULL sums kept; bag union of the forms.
     Columns: form, companyId, name, inn, period, year, label, metric, value."""
     parts = []
-    for form in FORMS:
+    for form in (f for f in FORMS if catalog.for_form(f)):
         wide = company_sums(tables.form(form), tables.companies, form, catalog, start, end)
         ids = ["form", "companyId", "name", "inn", "period", "year", "label"]
         parts.append(melt(wide.select(*ids, *catalog.names(form)), ids, catalog.names(form)))

@@ -62,8 +62,17 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str | None:
+    """Where a table lies: ``<name>.parquet``, or ``<name>`` as snapshots write it; None if neither is there."""
+    for path in (f"{source_dir.rstrip('/')}/{name}.parquet", f"{source_dir.rstrip('/')}/{name}"):
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+            return path
+    return None
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(spark, source_dir, name) or f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -81,7 +90,8 @@ class Tables:
 
 def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     """Read the company register, the three form tables and the roster from a folder
-    of Parquet tables named ``<table>.parquet``.
+    of Parquet tables named ``<table>.parquet``, or from a snapshot's folder.  The two
+    roster tables may be missing.
 
     Also turns off constraint propagation in the session: the report plans carry
     many aliased metric columns, and inferring constraints over them costs more
@@ -95,6 +105,5 @@ def load_tables(spark: SparkSession, source_dir: str) -> Tables:
     return Tables(
         companies=companies,
         forms=forms,
-        roster=read_table(spark, source_dir, "roster"),
-        roster_lines=read_table(spark, source_dir, "roster_lines"),
+        **{name: read_table(spark, source_dir, name) for name in ("roster", "roster_lines") if table_path(spark, source_dir, name)},
     )
