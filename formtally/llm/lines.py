@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from formtally.llm.storage import broadcast_if_small, stored
 
-#: One cut for so many lines on average.
-LINES_PER_CUT = 3
 #: A line of at least so many characters is a chunk of its own and, alone, counts as several lines.
 LONG_LINE = 200
 
+# A cut follows a pair of lines that half of all pairs match, unless the pair before it matches
+# too; so chunks have two lines or more, and a cut depends on the three lines before it only.
 _CUTS = f"""
     filter(sequence(0, size(lines) - 1), i ->
         i = size(lines) - 1 or length(lines[i]) >= {LONG_LINE} or length(lines[i + 1]) >= {LONG_LINE}
-        or (i > 0 and pmod(xxhash64(hashes[i - 1], hashes[i]), {LINES_PER_CUT}) = 0))
+        or (i > 1 and pmod(xxhash64(hashes[i - 1], hashes[i]), 2) = 0 and pmod(xxhash64(hashes[i - 2], hashes[i - 1]), 2) = 1))
 """
 _SPANS = "transform(cuts, (cut, k) -> struct(if(k = 0, 0, cuts[k - 1] + 1) as first, cut as last))"
 _CHUNKS = "transform(spans, s -> array_join(slice(lines, s.first + 1, s.last - s.first + 1), '\\n'))"

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from formtally.llm.words import Words, shingle_hashes, slices, word_hashes
 
@@ -166,7 +167,7 @@ def find_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",
     for part in range(rounds):
         rows = known.where(F.pmod(F.xxhash64("t"), F.lit(rounds)) == part).collect()
         index = PassageIndex(shingle_sets([r["t"] for r in rows], ignore_punctuation))
-        names = pa.array([r["p"] for r in rows])
+        names = pa.array([r["p"] for r in rows], to_arrow_type(known.schema["p"].dataType))
 
         def search(batches: Iterator[pa.RecordBatch], index=index, names=names) -> Iterator[pa.RecordBatch]:
             for batch in batches:
