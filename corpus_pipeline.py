@@ -21,9 +21,12 @@ from formtally.llm.storage import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: those with letters.  ``lang`` becomes the prediction."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select("doc_id", "lang_pred")
-    return docs.join(found, "doc_id").select(*[F.col("lang_pred").alias("lang") if c == "lang" else c for c in docs.columns])
+    """Documents whose language can be told: those with letters.  ``lang`` becomes the prediction.
+
+    Whole rows pass through the prediction, so repeated and missing ids neither add nor lose any."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = identify_languages(rows, learn_languages(docs), id_col="row").where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +36,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the least id of each group of near duplicates.
+
+    Rows with one id are one document and stay together; rows without an id stay."""
+    others = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

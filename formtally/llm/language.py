@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from formtally.llm.words import letter_words, slices
 
@@ -134,6 +135,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array(found), pa.array(score)], ["id", "lang_pred", "score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(predict, f"id {kind}, lang_pred string, score double") \
+    shape = StructType([StructField("id", docs.schema[id_col].dataType)]).add("lang_pred", "string").add("score", "double")
+    return docs.select(id_col, text_col).mapInArrow(predict, shape) \
         .withColumnRenamed("id", id_col)
