@@ -24,9 +24,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents whose language can be told: those with letters.  ``lang`` becomes the prediction.
 
     Whole rows pass through the prediction, so repeated and missing ids neither add nor lose any."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = identify_languages(rows, learn_languages(docs), id_col="row").where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+    found = identify_languages(rows, learn_languages(docs), id_col="row", keep_text=True).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col({"lang": "lang_pred", "text": "text"}.get(c, f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ UNKNOWN = "und"
 #: Letters and blanks of sample text for each language; the sample takes whole texts of at most that length.
 SAMPLE_CHARS = 30_000
 SYMBOLS = 64
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 #: How fast the weight of a language falls with its phrases beyond the fewest.
 SHARPNESS = 20.0
 
@@ -122,8 +122,9 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return LanguageModel(samples)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict the language of every whole text: the id, lang_pred and score (0 to 1).
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+                       keep_text: bool = False) -> DataFrame:
+    """Predict the language of every whole text: the id, lang_pred and score (0 to 1), and the text if it is to be kept.
 
     A null text, or one without letters, is ``und`` with score 0, as is every text when the
     model knows no language.  Equal texts get equal results."""
@@ -132,9 +133,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         for batch in batches:
             for start, texts in slices(batch.column(1), SLICE_BYTES):
                 found, score = model.predict(texts) if model.languages else ([UNKNOWN] * len(texts), np.zeros(len(texts)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.array(found), pa.array(score)], ["id", "lang_pred", "score"])
+                columns = [batch.column(0).slice(start, len(texts)), pa.array(found), pa.array(score), texts]
+                yield pa.RecordBatch.from_arrays(columns[:len(shape)], shape.names)
 
     shape = StructType([StructField("id", docs.schema[id_col].dataType)]).add("lang_pred", "string").add("score", "double")
-    return docs.select(id_col, text_col).mapInArrow(predict, shape) \
-        .withColumnRenamed("id", id_col)
+    if keep_text:
+        shape.add("kept", "string")
+    return docs.select(id_col, text_col).mapInArrow(predict, shape).withColumnsRenamed({"id": id_col, "kept": text_col})

@@ -29,6 +29,8 @@ BLANK = "▁"
 #: Words and token pairs remembered by each task before the older half is dropped.
 REMEMBERED = 200_000
 SLICE_BYTES = 1 << 21
+#: Rows decoded at once, so that a task holds few texts beside their ids.
+DECODED_ROWS = 256
 #: Above every token number, so that a pair of tokens is one number.
 PAIR = 1 << 22
 #: Marks that may end a word: no piece has one of them after a letter.
@@ -189,8 +191,9 @@ def decode_texts(encoded: DataFrame, model: PieceModel, ids_col: str = "ids", te
 
     def add_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(at)
-            texts = [decode(model, row.values.to_numpy().tolist() if row.is_valid else []) for row in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+            for start in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                texts = [decode(model, row.values.to_numpy().tolist() if row.is_valid else []) for row in part.column(at)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text_col])
 
     return encoded.mapInArrow(add_text, StructType([*encoded.schema, StructField(text_col, StringType())]))
