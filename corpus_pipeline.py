@@ -49,9 +49,11 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with the text that they decode to."""
+    """Token ids of each document, with the text that they decode to.
+
+    The ids are written first, so that no machine runs the workers of both steps at once."""
     model = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return decode_texts(encode_texts(docs, model), model)
+    return decode_texts(stored(encode_texts(docs, model), "piece-ids"), model)
 
 
 STAGES = [

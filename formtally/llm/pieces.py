@@ -14,7 +14,6 @@ import math
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -152,12 +151,6 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, _WORDS.findall(BLANK + text.replace(" ", BLANK))))
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: PieceModel) -> Encoder:
-    """The encoder of a Python worker, with what it remembers from earlier tasks."""
-    return Encoder(model)
-
-
 def decode(model: PieceModel, ids: list[int]) -> str:
     """The text of ids, without the blank that encoding puts in front."""
     text = b"".join(map(model.texts.__getitem__, ids)).decode("utf-8", "replace")
@@ -170,7 +163,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
     A null or empty text has no ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = Encoder(model)
         for batch in batches:
             for start, texts in slices(batch.column(1), SLICE_BYTES):
                 found = [encoder.encode(text) for text in texts.fill_null("").to_pylist()]

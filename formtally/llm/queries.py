@@ -16,6 +16,7 @@ from formtally.llm.neighbours import nearest_neighbours
 from formtally.llm.overlap import similar_groups
 from formtally.llm.pieces import PieceModel, decode_texts, encode_texts
 from formtally.llm.secrets import secret_spans
+from formtally.llm.storage import stored
 from formtally.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -61,7 +62,7 @@ def document_pieces(spark: SparkSession, sf_dir: str, model_path: str | None = N
 
     ``model_path`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
     model = PieceModel(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)
+    encoded = stored(encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), model), "piece-ids")
     return decode_texts(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
