@@ -96,6 +96,10 @@ class Encoder:
         self.apart = Recent(self._stay_apart, 4 * REMEMBERED)
         self.words = Recent(self._encode)
 
+    def forget(self) -> None:
+        """Free what is remembered.  It refers back to the encoder, so both would outlive the last use."""
+        del self.words, self.apart
+
     def merged(self, text: str) -> list[str]:
         """Join the adjacent pair whose union has the highest score, leftmost first, until none is a piece."""
         score, none = self.model.scores.get, -math.inf
@@ -172,6 +176,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
                     batch.column(0).slice(start, len(texts)),
                     pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), dtype=np.int32))),
                 ], ["id", "ids"])
+        encoder.forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
