@@ -1,9 +1,9 @@
 """Removal of passages of several lines that repeat across a corpus.
 
-A text is cut into chunks of lines where a rolling hash over the last line hashes says so.  The
-cuts depend on the lines alone, so a repeated passage is cut alike wherever it stands.  Chunks
-with equal hashes are compared byte by byte; the first of equal ones stays, the others go.
-All work is done by built-in functions.
+Every pair of neighbouring lines, blank ones between them included, is looked up by its SHA-256
+digest.  A pair that stands earlier in the corpus goes, and so does a long line by itself.  Pairs
+overlap, so a repeated passage goes from its first line to its last, wherever it stands; the first
+of equal lines always stays somewhere.  All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -11,20 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.llm.storage import broadcast_if_small, stored
+from formtally.llm.storage import BROADCAST_ROWS, broadcast_if_small, stored
 
-#: A line of at least so many characters is a chunk of its own and, alone, counts as several lines.
+#: A line of at least so many characters counts as a passage by itself.
 LONG_LINE = 200
 
-# A cut follows a pair of lines that half of all pairs match, unless the pair before it matches
-# too; so chunks have two lines or more, and a cut depends on the three lines before it only.
-_CUTS = f"""
-    filter(sequence(0, size(lines) - 1), i ->
-        i = size(lines) - 1 or length(lines[i]) >= {LONG_LINE} or length(lines[i + 1]) >= {LONG_LINE}
-        or (i > 1 and pmod(xxhash64(hashes[i - 1], hashes[i]), 2) = 0 and pmod(xxhash64(hashes[i - 2], hashes[i - 1]), 2) = 1))
+_FILLED = "filter(sequence(0, size(lines) - 1), i -> trim(LEADING ' \\t\\r' FROM lines[i]) != '')"
+_SPANS = f"""
+    concat(filter(transform(filled, (i, k) -> struct(i as first, coalesce(get(filled, k + 1), i) as last)), s -> s.last > s.first),
+           transform(filter(filled, i -> length(lines[i]) >= {LONG_LINE}), i -> struct(i as first, i as last)))
+"""
+_PASSAGES = """
+    transform(spans, s -> struct(s.first as first, s.last as last,
+        unhex(sha2(array_join(slice(lines, s.first + 1, s.last - s.first + 1), '\\n'), 256)) as digest))
 """
-_SPANS = "transform(cuts, (cut, k) -> struct(if(k = 0, 0, cuts[k - 1] + 1) as first, cut as last))"
-_CHUNKS = "transform(spans, s -> array_join(slice(lines, s.first + 1, s.last - s.first + 1), '\\n'))"
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,44 +34,41 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def line_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with their columns named c0, c1 and so on, and with ``row`` (a key of id
-    and text), ``spans`` (first and last line of each chunk) and ``chunks``, which joined by line
-    feeds are the text (null: none)."""
+    and text) and ``lines``, which joined by line feeds are the text (null: none)."""
     key = F.xxhash64(*[f"c{docs.columns.index(c)}" for c in (id_col, text_col)])
     rows = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]).withColumn("row", key)
-    lines = _once(rows, "lines", F.split(F.col(f"c{docs.columns.index(text_col)}"), "\n", -1))
-    hashed = _once(lines, "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    spans = _once(_once(hashed, "cuts", F.expr(_CUTS)), "spans", F.expr(_SPANS))
-    return _once(spans, "chunks", F.expr(_CHUNKS)).drop("lines", "hashes", "cuts")
+    return _once(rows, "lines", F.split(F.col(f"c{docs.columns.index(text_col)}"), "\n", -1))
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks of two or more lines, or of one long line, that stand earlier in the corpus: row, chunk.
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pairs of lines and long lines that stand earlier in the corpus: row, first and last line.
 
     "Earlier" is by id, then by place in the text.  Rows that are equal in id and text are one document."""
-    chunks = line_chunks(docs.select(id_col, text_col), id_col, text_col) \
-        .select(F.col("c0").alias("id"), "row", "spans", F.posexplode("chunks").alias("chunk", "lines")) \
-        .where(f"(spans[chunk].last > spans[chunk].first and trim(lines) != '') or length(lines) >= {LONG_LINE}") \
-        .select("id", "row", "chunk", "lines", F.xxhash64("lines").alias("hash"))
-    places = chunks.select("hash", F.xxhash64("row", "chunk").alias("place")).groupBy("hash") \
+    filled = _once(text_lines(docs.select(id_col, text_col), id_col, text_col), "filled", F.expr(_FILLED))
+    spans = _once(filled, "spans", F.expr(_SPANS)).select(F.col("c0").alias("id"), "row", F.expr(_PASSAGES).alias("passages")) \
+        .select("id", "row", F.explode("passages").alias("passage")).select("id", "row", "passage.*") \
+        .withColumn("hash", F.xxhash64("digest"))
+    places = spans.select("hash", F.xxhash64("row", "first").alias("place")).groupBy("hash") \
         .agg(F.min("place").alias("low"), F.max("place").alias("high"))
     twice = stored(places.where("low != high").select("hash"), "repeated-hashes")
-    alike = stored(chunks.join(broadcast_if_small(twice), "hash", "left_semi"), "repeated-chunks")
-    first = alike.groupBy("hash", "lines").agg(F.min(F.struct("id", "row", "chunk")).alias("first"))
-    return alike.join(first, ["hash", "lines"]).where("row != first.row or chunk != first.chunk") \
-        .select("row", "chunk").distinct()
+    alike = stored(spans.join(broadcast_if_small(twice), "hash", "left_semi").drop("hash"), "repeated-spans")
+    earliest = alike.groupBy("digest").agg(F.min(F.struct("id", "row", "first")).alias("earliest"))
+    return alike.join(earliest, "digest").where("row != earliest.row or first != earliest.first").select("row", "first", "last")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all its columns and rows, repeated chunks taken out of the text, and
-    removed_chunks, their number.
+    """``docs`` with all its columns and rows, repeated passages taken out of the text, and
+    removed_chunks, the number of gaps that they leave.
 
-    Null texts stay null, and texts without repeated chunks stay as they are, byte for byte.  A
+    Null texts stay null, and texts without repeated passages stay as they are, byte for byte.  A
     text of which nothing is left becomes empty."""
-    gone = stored(repeated_chunks(docs, id_col, text_col).groupBy("row").agg(F.collect_list("chunk").alias("gone")), "removed-chunks")
-    kept = F.expr("array_join(filter(chunks, (c, i) -> not array_contains(gone, i)), '\n')")
-    joined = line_chunks(docs, id_col, text_col).drop("spans").join(broadcast_if_small(gone), "row", "left")
+    gone = stored(repeated_spans(docs, id_col, text_col).groupBy("row").agg(F.collect_set(F.expr("sequence(first, last)")).alias("spans"))
+                  .select("row", F.array_distinct(F.flatten("spans")).alias("gone")), "removed-lines")
+    kept = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\n')")
+    gaps = F.expr("size(array_except(gone, transform(gone, i -> i + 1)))")
+    joined = text_lines(docs, id_col, text_col).join(broadcast_if_small(gone, BROADCAST_ROWS // 4), "row", "left")
     columns = [F.when(F.col("gone").isNull(), F.col(f"c{i}")).otherwise(kept).alias(c) if c == text_col else F.col(f"c{i}").alias(c)
                for i, c in enumerate(docs.columns)]
-    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"))
+    return joined.select(*columns, F.when(F.col("gone").isNull(), 0).otherwise(gaps).alias("removed_chunks"))
