@@ -1,7 +1,7 @@
 """Prepares a corpus of documents for training a language model.
 
 Each stage takes all documents that the one before it kept and writes its result before the next
-one reads it: unidentifiable texts go, repeated passages go, one document of each group of near
+one reads it: texts without letters go, repeated passages go, one document of each group of near
 duplicates stays, documents that leak benchmark items go, and the rest is encoded."""
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from formtally.llm.storage import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told: those with letters.  ``lang`` becomes the prediction.
+    """Documents with letters.  ``lang`` becomes the prediction, which is ``und`` if no document has a label.
 
     Whole rows pass through the prediction, so repeated and missing ids neither add nor lose any."""
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
-    found = identify_languages(rows, learn_languages(docs), id_col="row", keep_text=True).where(F.col("lang_pred") != UNKNOWN)
+    found = identify_languages(rows, learn_languages(docs), id_col="row", keep_text=True) \
+        .where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     return found.select(*[F.col({"lang": "lang_pred", "text": "text"}.get(c, f"row.{c}")).alias(c) for c in docs.columns])
 
 

@@ -13,15 +13,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from formtally.llm.words import letter_words, slices
 
 UNKNOWN = "und"
-#: Letters and blanks of sample text for each language; the sample takes whole texts of at most that length.
+#: Characters of sample text for each language, and how many of them one text gives at most.
 SAMPLE_CHARS = 30_000
+PIECE_CHARS = 3_000
 SYMBOLS = 64
 SLICE_BYTES = 1 << 21
 #: How fast the weight of a language falls with its phrases beyond the fewest.
@@ -61,24 +62,31 @@ def suffix_automaton(codes: list[int]) -> np.ndarray:
 
 
 class LanguageModel:
-    """One automaton for each language, over the most frequent letters of all samples."""
+    """One automaton for each language, over the letters of its own sample.
+
+    In scripts of more letters than there are symbols, letters share them; a letter that the sample lacks has none."""
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        points, counts = np.unique(_points(" ".join(samples.values())), return_counts=True)
-        self.codes = np.zeros(0x110000, dtype=np.uint8)
-        self.codes[points[np.argsort(-counts, kind="stable")][:SYMBOLS - 1]] = np.arange(1, min(len(points), SYMBOLS - 1) + 1)
-        self.tables = [suffix_automaton(self.codes[_points(f" {samples[name]} ")].tolist()) for name in self.languages]
+        self.codes, self.tables = [], []
+        for name in self.languages:
+            sample = _points(f" {samples[name]} ")
+            points, counts = np.unique(sample, return_counts=True)
+            codes = np.zeros(0x110000, dtype=np.uint8)
+            codes[points[np.argsort(-counts, kind="stable")]] = 1 + np.arange(len(points)) % (SYMBOLS - 1)
+            self.codes.append(codes)
+            self.tables.append(suffix_automaton(codes[sample].tolist()))
 
     def phrases(self, words: pa.Array) -> np.ndarray:
         """Phrases that each word takes in each language."""
-        text = self.codes[_points(" " + " ".join(words.to_pylist()) + " ")]
+        points = _points(" " + " ".join(words.to_pylist()) + " ")
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
         order = np.argsort(-lengths, kind="stable")
         starts = (np.cumsum(lengths - 1) - lengths + 1)[order]
         longer = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
         out = np.ones((len(self.tables), len(words)))
-        for table, count in zip(self.tables, out):
+        for codes, table, count in zip(self.codes, self.tables, out):
+            text = codes[points]
             state = np.zeros(len(words), dtype=np.int32)
             taken = np.ones(len(words))
             for step, active in enumerate(longer):
@@ -107,18 +115,22 @@ def _points(text: str) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit a model on whole texts of at most ``SAMPLE_CHARS`` characters, drawn by their hash
-    until each language has about ``SAMPLE_CHARS`` in all.  Rows without text or label are ignored."""
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
-        .where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
-    totals = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("total"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    drawn = rows.join(F.broadcast(totals), "lang").where(draw * F.col("total") <= 2 * SAMPLE_CHARS).select("lang", "text")
+    """Fit a model on different texts, drawn in the order of their hashes until each language has
+    ``SAMPLE_CHARS`` characters or no more text.  Of each, the first ``PIECE_CHARS`` from its first letter
+    on are taken.  Rows without letters or label are ignored."""
+    piece = F.regexp_extract(text_col, rf"(?s)\p{{L}}.{{0,{PIECE_CHARS - 1}}}", 0)
+    rows = labelled.select(F.col(lang_col).alias("lang"), piece.alias("text")).where("lang is not null and text != ''") \
+        .withColumn("draw", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("draw")
+    # Each text has a character at least, so no more texts than characters are needed.
+    sizes = rows.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("size")) \
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_CHARS)
+    chosen = sizes.withColumn("before", F.sum("size").over(order) - F.col("size")).where(F.col("before") < SAMPLE_CHARS)
+    drawn = rows.join(F.broadcast(chosen.select("lang", "draw")), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
     samples: dict[str, str] = {}
-    for lang, text in sorted(drawn.toLocalIterator()):
-        if len(samples.setdefault(lang, "")) < SAMPLE_CHARS:
-            vocabulary = letter_words(pa.array([text]))
-            samples[lang] += " " + " ".join(vocabulary.words.take(pa.array(vocabulary.tokens)).to_pylist())
+    for lang, text in sorted(drawn.select("lang", "text").collect()):
+        vocabulary = letter_words(pa.array([text]))
+        samples[lang] = samples.get(lang, "") + " " + " ".join(vocabulary.words.take(pa.array(vocabulary.tokens)).to_pylist())
     return LanguageModel(samples)
 
 

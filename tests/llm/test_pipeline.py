@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -56,5 +57,10 @@ def test_repeated_and_missing_ids_neither_add_nor_lose_rows(spark, folder):
         [(1, prose(1)), (1, prose(1)), (1, prose(2)), (0, prose(3)), (2, prose(4))])
 
 
+def test_documents_without_labels_are_kept(spark, folder):
+    docs = table(spark, [(0, prose(0)), (1, "123"), (2, None), (3, "Ä 1")]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"]: r["lang"] for r in after(spark, folder, docs, 1).collect()} == {0: "und", 3: "und"}
+
+
 def test_an_empty_table_stays_empty(spark, folder):
     assert after(spark, folder, table(spark, []), 5).count() == 0
