@@ -71,8 +71,11 @@ class ToxicityModel:
         out[:, -1] = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.diff(offsets)
         return out
 
-    def fit_weights(self, ratios: np.ndarray, toxic: np.ndarray) -> None:
-        """Logistic regression of the label on the ratios, by Newton's method with a small penalty."""
+    def fit_weights(self, ratios: np.ndarray, toxic: np.ndarray, rates: tuple[float, float] = (1.0, 1.0)) -> None:
+        """Logistic regression of the label on the ratios, by Newton's method with a small penalty.
+
+        ``rates``: the parts of the plain and of the toxic texts that were drawn.  The intercept is set
+        right by them, so scores follow the share of toxic texts among all, not among the drawn ones."""
         if len(set(toxic.tolist())) < 2:
             return
         x = np.column_stack([np.ones(len(ratios)), ratios])
@@ -80,6 +83,7 @@ class ToxicityModel:
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             w += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, x.T @ (toxic - p) - penalty @ w)
+        w[0] -= np.log(rates[1] / rates[0])
         self.weights = w
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -93,9 +97,10 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str =
     without text or label are ignored; texts over ``LONGEST_SAMPLE`` characters are not drawn."""
     rows = labelled.select(F.col(toxic_col).cast("int").alias("toxic"), F.col(text_col).alias("text")) \
         .where(F.col("toxic").isin(0, 1) & F.length("text").between(1, LONGEST_SAMPLE))
-    totals = rows.groupBy("toxic").agg(F.sum(F.length("text")).alias("total"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    drawn = rows.join(F.broadcast(totals), "toxic").where(draw / 1_000_000 * F.col("total") <= SAMPLE_CHARS) \
+    totals = dict(rows.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
+    plain_rate, toxic_rate = (min(1.0, SAMPLE_CHARS / totals.get(label, 1)) for label in (0, 1))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    drawn = rows.where(draw <= F.when(F.col("toxic") == 1, toxic_rate).otherwise(plain_rate)) \
         .select("toxic", "text", (F.pmod(F.xxhash64("text", F.lit("fit")), F.lit(4)) == 0).alias("fit"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +124,7 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str =
 
     fit = drawn.where("fit").select("toxic", "text").mapInArrow(ratios, "toxic int, ratios array<double>").toPandas()
     if len(fit):
-        model.fit_weights(np.stack(fit["ratios"]), fit["toxic"].to_numpy())
+        model.fit_weights(np.stack(fit["ratios"]), fit["toxic"].to_numpy(), (plain_rate, toxic_rate))
     return model
 
 
