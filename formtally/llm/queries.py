@@ -14,10 +14,18 @@ from formtally.llm.likelihood import score_texts
 from formtally.llm.lines import without_repeated_lines
 from formtally.llm.neighbours import nearest_neighbours
 from formtally.llm.overlap import similar_groups
+from formtally.llm.packing import pack
 from formtally.llm.pieces import PieceModel, decode_texts, encode_texts
+from formtally.llm.resampling import resample
 from formtally.llm.secrets import secret_spans
 from formtally.llm.storage import stored
+from formtally.llm.tokens import token_pieces
 from formtally.llm.toxicity import learn_toxicity, score_toxicity
+from formtally.llm.whitening import fit_table, fit_whitening, whiten, whitening_error
+
+#: Tokens of a training sequence, and the id that closes each document in it.
+SEQUENCE_TOKENS = 4096
+DOCUMENT_END = 1
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,3 +106,39 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How usual each document is for the corpus, by a network trained on all documents."""
     return score_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the first 32 principal components of all embeddings, scaled to variance 1.
+
+    Entries are first rounded down to 64ths and shifted to positive integers, so that their sums are exact;
+    vectors with an entry that is null, not finite or beyond 2**43 are left out.  Columns: vec_id, component
+    (from 1), n (vectors), deviation (n*n times the squared distance from the mean; null beyond 64 bits),
+    whitened, explained (part of all variance) and identity_error (of the whitened vectors' covariance)."""
+    usable = "forall(embedding, c -> c is not null and abs(c) < 8796093022208)"
+    fixed = stored(spark.read.parquet(f"{sf_dir}/embeddings.parquet").where(usable)
+                   .select("vec_id", F.expr("transform(embedding, c -> floor(64 * double(c)) + 1000000)").alias("x")), "fixed-point-vectors")
+    fits = fit_whitening(fixed, "x")
+    white = stored(whiten(fixed, fits, "x"), "whitened-vectors")
+    fit = fit_table(spark, fits)
+    deviation = "aggregate(zip_with(x, sums, (c, s) -> n * c - s), 0L, (sum, d) -> try_add(sum, try_multiply(d, d)))"
+    rows = white.join(F.broadcast(fit), F.size("x") == fit["length"]).select(
+        "vec_id", "n", F.expr(deviation).alias("deviation"), F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained",
+                       F.lit(whitening_error(white)).alias("identity_error"))
+
+
+def target_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts: every document with its weight and rank."""
+    return resample(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of 4096 tokens.
+
+    ``tokenizer_path`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        tokenizer = file.read()
+    pieces = token_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer, SEQUENCE_TOKENS, DOCUMENT_END)
+    return pack(stored(pieces, "token-pieces"), SEQUENCE_TOKENS)
