@@ -9,21 +9,24 @@ of the open-window keyed export.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.catalog import CATALOG_A, CATALOG_B, DIFFERING_METRICS, FORM_TABLE, FORMS, Catalog
+from formtally.catalog import CATALOG_A, CATALOG_B, DIFFERING_METRICS, FORMS, Catalog
 from formtally.functions.inn import digits_integer, lenient_integer
 from formtally.functions.periods import calendar_label, in_window, report_label, report_year, spine_column
 from formtally.functions.text import float_literal, plain_decimal
 from formtally.operators import hierarchy, models, quality, sketches, trends
 from formtally.operators import roster as R
+from formtally.operators.numbering import numbered
+from formtally.operators.records import csv_records
 from formtally.operators.rollup import cents_to_double, check_catalog_columns, company_sums, sum_cents
 from formtally.plans import incremental, reports
 from formtally.plans.windows import dense_window, keyed_window
-from formtally.session import fresh_dir
+from formtally.session import fresh_dir, work_dir
 from formtally.sources import sinks, snapshot
 from formtally.sources.tables import Tables, load_tables
 
@@ -153,62 +156,84 @@ def catalog_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- reports ------------------------------------------------------------------------------
 
-def _exported(report: DataFrame, export: Callable[[DataFrame, str], None], name: str) -> DataFrame:
-    """Compute ``report`` once, write it as a CSV file and return its rows."""
+def _target(spark: SparkSession, name: str) -> str:
+    """Where a report goes that was given no target: the same file each time."""
+    return f"{work_dir(spark)}/exports/{name}.csv"
+
+
+def _exported(report: DataFrame, export: Callable[[DataFrame, str], None], target: str) -> DataFrame:
+    """Compute ``report`` once, write it as the CSV file ``target`` and return its rows."""
     spark = report.sparkSession
-    path = fresh_dir(spark, f"{name}-rows")
+    path = fresh_dir(spark, "report-rows")
     report.write.parquet(path)
     rows = spark.read.schema(report.schema).parquet(path)
-    export(rows, fresh_dir(spark, f"{name}-csv"))
+    export(rows, target)
     return rows
 
 
 def _dense(spark: SparkSession, source_dir: str, start: str | None, end: str | None) -> DataFrame:
     t = _tables(spark, source_dir)
-    report = reports.report_dense(t, R.roster_by_name(t.roster_lines), start, end, as_of=RUN_DATE)
-    return _exported(report, sinks.export_dense_report, "report-dense")
+    return reports.report_dense(t, R.roster_by_name(t.roster_lines), start, end, as_of=RUN_DATE)
 
 
 def _keyed(spark: SparkSession, source_dir: str, start: str | None, end: str | None) -> DataFrame:
     t = _tables(spark, source_dir)
-    report = reports.report_keyed(t, R.roster_by_name(t.roster_lines), start, end, as_of=RUN_DATE)
-    return _exported(report, sinks.export_keyed_report, "report-keyed")
+    return reports.report_keyed(t, R.roster_by_name(t.roster_lines), start, end, as_of=RUN_DATE)
+
+
+def report_dense(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The dense report of the sample window, written as one CSV file from the raw roster file."""
+    return _exported(_dense(spark, source_dir, SAMPLE_START, SAMPLE_END), sinks.export_dense_report, target or _target(spark, "report-dense"))
+
+
+def report_dense_default_window(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The dense report of the default window before the run date, written as one CSV file."""
+    return _exported(_dense(spark, source_dir, None, None), sinks.export_dense_report, target or _target(spark, "report-dense-default"))
 
 
-def report_dense(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The dense report of the sample window, written as CSV from the raw roster file."""
-    return _dense(spark, source_dir, SAMPLE_START, SAMPLE_END)
+def report_keyed(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The keyed report of the sample window, written as one CSV file from the raw roster file."""
+    return _exported(_keyed(spark, source_dir, SAMPLE_START, SAMPLE_END), sinks.export_keyed_report, target or _target(spark, "report-keyed"))
 
 
-def report_dense_default_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The dense report of the default window before the run date, written as CSV."""
-    return _dense(spark, source_dir, None, None)
+def report_keyed_open_window(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The keyed report from the open window's start to the run date, written as one CSV file."""
+    return _exported(_keyed(spark, source_dir, OPEN_WINDOW_START, None), sinks.export_keyed_report, target or _target(spark, "report-keyed-open"))
 
 
-def report_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The keyed report of the sample window, written as CSV from the raw roster file."""
-    return _keyed(spark, source_dir, SAMPLE_START, SAMPLE_END)
+def report_export_run(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The whole scheduled export: copy the platform's tables to a snapshot, compute the open-window
+    keyed report from it and the raw roster file, write it as one CSV file and read that file back.
 
+    Quoted roster fields may hold line breaks.  Columns: record_no (0 is the header), record."""
+    target = target or _target(spark, "scheduled-report")
+    copied = fresh_dir(spark, "snapshot")
+    snapshot.write_snapshots(snapshot.platform_tables(spark, source_dir), copied)
+    roster = R.roster_by_name(csv_records(_tables(spark, source_dir).roster_lines))
+    report = reports.report_keyed(load_tables(spark, copied), roster, OPEN_WINDOW_START, None, as_of=RUN_DATE)
+    sinks.export_keyed_report(report, target)
+    written = csv_records(sinks.read_lines(target, spark).withColumn("line_no", F.monotonically_increasing_id()))
+    return numbered(written, [F.asc("line_no")], "record_no").select("record_no", F.col("line").alias("record"))
 
-def report_keyed_open_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The keyed report from the open window's start to the run date, written as CSV."""
-    return _keyed(spark, source_dir, OPEN_WINDOW_START, None)
 
+def _sparse(rows: DataFrame, target: str | None) -> DataFrame:
+    target = target or _target(rows.sparkSession, f"report-sparse-{uuid.uuid4().hex[:12]}")
+    return _exported(rows, sinks.export_sparse_report, target).select(*reports.REPORT_COLUMNS)
 
-def _sparse(rows: DataFrame) -> DataFrame:
-    return _exported(rows, sinks.export_sparse_report, "report-sparse").select(*reports.REPORT_COLUMNS)
 
+def report_sparse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The sparse report, written as one fully quoted CSV file, which must not exist.
 
-def report_sparse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sparse report, written as fully quoted CSV; a roster that breaks a load rule fails the job."""
+    The roster to load is the latest entry of each INN; one that breaks a load rule fails the job."""
     t = _tables(spark, source_dir)
-    return _sparse(reports.sparse_rows(t, t.roster))
+    entries = roster_last_entry(spark, source_dir).withColumn("inn", F.col("inn").cast("string"))
+    return _sparse(reports.sparse_rows(t, entries), target)
 
 
-def report_sparse_lenient_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_sparse_lenient_roster(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The sparse report from the raw roster file, whose entries without an INN are skipped."""
     t = _tables(spark, source_dir)
-    return _sparse(reports.sparse_rows(t, R.roster_by_position(t.roster_lines), load=R.leniently_loaded))
+    return _sparse(reports.sparse_rows(t, R.roster_by_position(t.roster_lines), load=R.leniently_loaded), target)
 
 
 def active_companies_dense(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,27 +258,27 @@ def silent_roster_companies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_diff_dense_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.reconcile(report_dense(spark, source_dir), report_keyed(spark, source_dir))
+    return trends.reconcile(_dense(spark, source_dir, SAMPLE_START, SAMPLE_END), _keyed(spark, source_dir, SAMPLE_START, SAMPLE_END))
 
 
 def metric_totals_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.metric_totals(report_dense_default_window(spark, source_dir))
+    return trends.metric_totals(_dense(spark, source_dir, None, None))
 
 
 def quarter_over_quarter_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.quarter_over_quarter(report_keyed_open_window(spark, source_dir))
+    return trends.quarter_over_quarter(_keyed(spark, source_dir, OPEN_WINDOW_START, None))
 
 
 def rolling_four_quarter_sum(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.rolling_four_quarters(report_keyed_open_window(spark, source_dir))
+    return trends.rolling_four_quarters(_keyed(spark, source_dir, OPEN_WINDOW_START, None))
 
 
 def year_to_date_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.year_to_date(report_keyed_open_window(spark, source_dir))
+    return trends.year_to_date(_keyed(spark, source_dir, OPEN_WINDOW_START, None))
 
 
 def company_metric_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.metric_rank(report_keyed_open_window(spark, source_dir))
+    return trends.metric_rank(_keyed(spark, source_dir, OPEN_WINDOW_START, None))
 
 
 # ---- exports --------------------------------------------------------------------------------
@@ -288,7 +313,7 @@ def report_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the default-window dense report partitioned by year and label, run it twice
     (a rerun replaces only its own partitions) and read the table back."""
     path = fresh_dir(spark, "dense-by-quarter")
-    report = report_dense_default_window(spark, source_dir)
+    report = _dense(spark, source_dir, None, None)
     sinks.write_partitioned(report, path, ["year", "label"])
     sinks.write_partitioned(report, path, ["year", "label"])
     back = spark.read.parquet(path)
@@ -311,9 +336,7 @@ def report_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame
 def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the company register and the form tables with declared types, clustered
     by company id, and report the rows each snapshot holds."""
-    tables = ["companies", *FORM_TABLE.values()]
-    sources = {t: snapshot.read_parquet_declared(spark, source_dir, t) for t in tables}
-    return snapshot.snapshot_tables(spark, sources, fresh_dir(spark, "snapshot"))
+    return snapshot.snapshot_tables(spark, snapshot.platform_tables(spark, source_dir), fresh_dir(spark, "snapshot"))
 
 
 # ---- roster ----------------------------------------------------------------------------------

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Report plans carry many aliased metric columns; inferring constraints over all
     # alias combinations costs more than the few null filters it would add.
     "spark.sql.constraintPropagation.enabled": "false",
@@ -55,6 +56,24 @@ def work_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.checkpoint.dir").rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's own readers see them."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+_run_dirs: dict[str, str] = {}
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the work folder for one run's output."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path under the work folder for one run's tables.
+
+    All of an application's tables lie in one folder, which goes when its driver ends."""
+    run = spark.sparkContext.applicationId
+    if run not in _run_dirs:
+        folder = f"{work_dir(spark)}/run-{uuid.uuid4().hex[:12]}"
+        place, files = hadoop_path(spark, folder)
+        files.mkdirs(place)
+        files.deleteOnExit(place)
+        _run_dirs[run] = folder
+    return f"{_run_dirs[run]}/{name}-{uuid.uuid4().hex[:12]}"

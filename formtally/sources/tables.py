@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formtally.catalog import FORM_FIELDS, FORM_TABLE
+from formtally.session import hadoop_path
 
 FIELD_TYPE = T.DecimalType(18, 2)
 
@@ -65,8 +66,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str | None:
     """Where a table lies: ``<name>.parquet``, or ``<name>`` as snapshots write it; None if neither is there."""
     for path in (f"{source_dir.rstrip('/')}/{name}.parquet", f"{source_dir.rstrip('/')}/{name}"):
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        place, files = hadoop_path(spark, path)
+        if files.exists(place):
             return path
     return None
 

@@ -2,23 +2,37 @@
 
 import pytest
 
-from formtally.plans import jobs
+from formtally.operators import roster as R
+from formtally.plans import jobs, reports
+from formtally.sources.tables import load_tables
+
+
+def report(spark, folder, profile):
+    t = load_tables(spark, folder)
+    if profile == "sparse":
+        return reports.report_sparse(t, R.drop_blank_inn(t.roster).dropDuplicates(["inn"]))
+    return {"dense": reports.report_dense, "keyed": reports.report_keyed}[profile](t, t.roster, "2024-03-01", "2024-06-01")
 
 
 def formatted(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString() + "\n" + df._jdf.queryExecution().toString()
 
 
-@pytest.mark.parametrize("job", ["report_dense", "report_keyed"])
-def test_window_filter_reaches_the_scan(spark, sf001, job):
-    plan = formatted(getattr(jobs, job)(spark, sf001))
+@pytest.mark.parametrize("profile", ["dense", "keyed"])
+def test_window_filter_reaches_the_scan(spark, sf001, profile):
+    plan = formatted(report(spark, sf001, profile))
     assert "PushedFilters: [IsNotNull(period), GreaterThanOrEqual(period,2024-03-01)" in plan \
         or "GreaterThanOrEqual(period,2024-03-01), LessThan(period,2024-06-01)" in plan
 
 
-@pytest.mark.parametrize("job", ["report_dense", "report_keyed", "report_sparse", "metric_long_a",
-                                 "last_value_per_cell", "submission_latency", "outlier_cells"])
-def test_no_python_in_report_plans(spark, sf001, job):
+@pytest.mark.parametrize("profile", ["dense", "keyed", "sparse"])
+def test_no_python_in_report_plans(spark, sf001, profile):
+    plan = formatted(report(spark, sf001, profile))
+    assert "HashAggregate" in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", ["metric_long_a", "last_value_per_cell", "submission_latency", "outlier_cells"])
+def test_no_python_in_job_plans(spark, sf001, job):
     plan = formatted(getattr(jobs, job)(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -29,8 +43,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_no_cartesian_products(spark, sf001):
-    for job in ("report_dense", "report_keyed", "report_sparse", "company_metric_rank", "parent_rollup_claims"):
-        plan = formatted(getattr(jobs, job)(spark, sf001))
+    plans = {profile: report(spark, sf001, profile) for profile in ("dense", "keyed", "sparse")}
+    plans |= {job: getattr(jobs, job)(spark, sf001) for job in ("company_metric_rank", "parent_rollup_claims")}
+    for job, df in plans.items():
+        plan = formatted(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job
 
 
