@@ -19,12 +19,15 @@ from formtally.catalog import CATALOG_A, CATALOG_B, DIFFERING_METRICS, FORMS, Ca
 from formtally.functions.inn import digits_integer, lenient_integer
 from formtally.functions.periods import calendar_label, in_window, report_label, report_year, spine_column
 from formtally.functions.text import float_literal, plain_decimal
-from formtally.operators import hierarchy, models, quality, sketches, trends
+from formtally.operators import estimates, hierarchy, models, quality, sketches, trends
 from formtally.operators import roster as R
+from formtally.operators.nearest_names import unmatched_entries
 from formtally.operators.numbering import numbered
 from formtally.operators.records import csv_records
 from formtally.operators.rollup import cents_to_double, check_catalog_columns, company_sums, sum_cents
 from formtally.plans import incremental, reports
+from formtally.plans.reconciliation import reconcile_values
+from formtally.plans.restatements import restatements
 from formtally.plans.windows import dense_window, keyed_window
 from formtally.session import fresh_dir, work_dir
 from formtally.sources import sinks, snapshot
@@ -216,6 +219,18 @@ def report_export_run(spark: SparkSession, source_dir: str, target: str | None =
     return numbered(written, [F.asc("line_no")], "record_no").select("record_no", F.col("line").alias("record"))
 
 
+def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Figures of last year's open-window keyed report that later submissions have changed."""
+    t = _tables(spark, source_dir)
+    return restatements(t, t.roster, OPEN_WINDOW_START, RUN_DATE.replace(year=RUN_DATE.year - 1), RUN_DATE)
+
+
+def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What becomes of every submitted value in the dense default-window report."""
+    t = _tables(spark, source_dir)
+    return reconcile_values(t, t.roster, as_of=RUN_DATE)
+
+
 def _sparse(rows: DataFrame, target: str | None) -> DataFrame:
     target = target or _target(rows.sparkSession, f"report-sparse-{uuid.uuid4().hex[:12]}")
     return _exported(rows, sinks.export_sparse_report, target).select(*reports.REPORT_COLUMNS)
@@ -380,6 +395,11 @@ def roster_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.roster_name_mismatch(t.roster, t.companies)
 
 
+def roster_unmatched_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return unmatched_entries(t.roster, t.companies)
+
+
 def roster_top_parent(spark: SparkSession, source_dir: str) -> DataFrame:
     return hierarchy.top_parents(_tables(spark, source_dir).roster)
 
@@ -465,6 +485,10 @@ def submission_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame
     return models.submission_anomaly_scores(_tables(spark, source_dir).forms)
 
 
+def missing_field_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.missing_field_estimates(_tables(spark, source_dir).forms)
+
+
 def late_filing_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return models.late_filing_risk(t.forms, t.companies)

@@ -201,10 +201,20 @@ def keyed_candidates(tables: Tables, roster: DataFrame, window: Window,
 
 def keyed_grid(rows: DataFrame, chosen: DataFrame, window: Window, catalog: Catalog = CATALOG_B) -> DataFrame:
     """The keyed report rows from matched sums and chosen references."""
+    return _explode_cells(_keyed_cells(rows, chosen, window), catalog).select(*REPORT_COLUMNS)
+
+
+def _keyed_cells(rows: DataFrame, chosen: DataFrame, window: Window) -> DataFrame:
     cells = last_value_cells(rows, ["ref", "year", "label"])
-    grid = _grid(chosen, window)
-    joined = grid.join(cells, ["ref", "year", "label", "form"], "left")
-    return _explode_cells(joined, catalog).select(*REPORT_COLUMNS)
+    return _grid(chosen, window).join(cells, ["ref", "year", "label", "form"], "left")
+
+
+def keyed_cells(rows: DataFrame, chosen: DataFrame, window: Window, catalog: Catalog = CATALOG_B) -> DataFrame:
+    """The keyed report before its metrics are melted: one row per reference, quarter and form, with the
+    metrics packed in an array and 0 for missing values."""
+    metrics = F.coalesce(F.col("metrics"), zero_metrics(catalog, F.col("form")))
+    filled = F.transform(metrics, lambda m: F.struct(m["metric"].alias("metric"), F.coalesce(m["value"], F.lit(0.0)).alias("value")))
+    return _keyed_cells(rows, chosen, window).withColumn("metrics", filled)
 
 
 def last_value_cells(rows: DataFrame, key: list[str]) -> DataFrame:
