@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally.llm.ranks import NUMBER, numbered
 from formtally.llm.storage import stored
 from formtally.llm.words import slices, text_bytes
+from formtally.operators.numbering import NUMBER, numbered
 
 BUCKETS = 10_000
 #: Gains, weights and scores are whole thousandths.
