@@ -122,8 +122,8 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     white = stored(whiten(fixed, fits, "x"), "whitened-vectors")
     fit = fit_table(spark, fits)
     deviation = "aggregate(zip_with(x, sums, (c, s) -> n * c - s), 0L, (sum, d) -> try_add(sum, try_multiply(d, d)))"
-    rows = white.join(F.broadcast(fit), F.size("x") == fit["length"]).select(
-        "vec_id", "n", F.expr(deviation).alias("deviation"), F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+    measured = white.join(F.broadcast(fit), F.size("x") == fit["length"]).withColumn("deviation", F.expr(deviation))
+    rows = measured.select("vec_id", "n", "deviation", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
     return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained",
                        F.lit(whitening_error(white)).alias("identity_error"))
 
