@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from formtally.llm.words import slices
 
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 WORD_END = "</w>"
 #: Starts the name of a special token, which may stand anywhere in a text.
 SPECIAL = "<|"
