@@ -94,8 +94,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     Columns: query_id, rank (from 1), vec_id, score (the inner product in double precision);
     nearest first, ties to the smaller id.  A query isn't its own neighbour.  Vectors that are
-    null or zero, or hold a null, infinite or undefined number, or differ in length from the longest, take no part.
-    Of equal vectors only the ``k + 1`` smallest ids can be among the nearest, so only they are searched."""
+    null or zero, or hold a null, infinite or undefined number, take no part; ids that aren't whole numbers fail.
+    Vectors are searched among those with as many components, and apart from others if their norms lie far
+    from each other, so that a few long ones don't press all others to one place of the curves.  Of equal
+    vectors only the ``k + 1`` smallest ids can be among the nearest, so only they are searched."""
 
     def usable(df: DataFrame) -> DataFrame:
         bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -105,9 +107,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     found = usable(vectors).withColumn("copy", F.row_number().over(Window.partitionBy("v").orderBy("id"))) \
         .where(F.col("copy") <= k + 1).select("id", "v")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    count, length, longest = found.agg(F.count("id"), F.max(norm), F.max(F.size("v"))).first()
-    if not count:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    # A band reaches from half to twice its middle, so norms of about 1 share one.
+    found = stored(found.select("*", F.size("v").alias("size"), norm.alias("norm"))
+                   .withColumn("band", F.floor((F.log2("norm") + 1) / 2)), "vectors")
+    asked = stored(usable(queries).withColumn("size", F.size("v")), "queries")
+    near = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    for size, band, count, length in found.groupBy("size", "band").agg(F.count("id"), F.max("norm")).collect():
+        near = near.unionByName(_search(found.where((F.col("size") == size) & (F.col("band") == band)).select("id", "v"),
+                                        asked.where(F.col("size") == size).select("id", "v"), count, length, k))
+    near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search(found: DataFrame, asked: DataFrame, count: int, length: float, k: int) -> DataFrame:
+    """The best of ``found`` (``count`` vectors of one size, the longest of norm ``length``) in the windows of
+    each query: query_id, vec_id and score, a pair once for each curve where it was met."""
 
     def place(batches: Iterator[pa.RecordBatch], query: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,14 +134,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
                 rest = np.sqrt(np.maximum(0, 1 - (unit ** 2).sum(axis=1)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, _lists(curve_keys(np.column_stack([unit, rest])))], ["id", "v", "keys"])
 
-    shape, same = "id long, v array<double>, keys array<long>", F.size("v") == longest
-    placed = stored(found.where(same).mapInArrow(lambda b: place(b, False), shape), "placed")
-    asked = usable(queries).where(same).mapInArrow(lambda b: place(b, True), shape)
-    ranges = max(LEAST_RANGES, math.ceil(count / RANGE_ROWS))
-    reach = math.ceil(ranges * WINDOW / 2)
+    shape = "id long, v array<double>, keys array<long>"
+    placed = stored(found.mapInArrow(lambda b: place(b, False), shape), "placed")
+    asked = asked.mapInArrow(lambda b: place(b, True), shape)
+    # Few vectors have fewer ranges, so that a window holds more than ``k`` of them, or all.
+    ranges = min(max(LEAST_RANGES, math.ceil(count / RANGE_ROWS)), count // (2 * k + 2))
+    if ranges < 3:
+        ranges = 1
+    reach = min(math.ceil(ranges * WINDOW / 2), ranges // 2)
     cuts = placed.select(F.posexplode("keys").alias("curve", "key")).groupBy("curve").agg(
-        F.percentile_approx("key", [i / ranges for i in range(1, ranges)], max(10_000, 10 * ranges)).alias("cuts"))
-    bounds = np.stack([np.array(row["cuts"]) for row in sorted(cuts.collect())])
+        F.percentile_approx("key", [i / ranges for i in range(1, ranges)] or [0.5], max(10_000, 10 * ranges)).alias("cuts"))
+    bounds = np.stack([np.array(row["cuts"])[:ranges - 1] for row in sorted(cuts.collect())])
 
     def spread(batches: Iterator[pa.RecordBatch], query: bool) -> Iterator[pa.RecordBatch]:
         """A row for each range that holds the vector or, for a query, lies in its window."""
@@ -166,7 +184,4 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     row = "cell long, query boolean, id long, v array<double>"
     cells = placed.mapInArrow(lambda b: spread(b, False), row).unionAll(asked.mapInArrow(lambda b: spread(b, True), row))
-    near = cells.repartition("cell").sortWithinPartitions("cell", "query") \
-        .mapInArrow(search, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return cells.repartition("cell").sortWithinPartitions("cell", "query").mapInArrow(search, "query_id long, vec_id long, score double")
