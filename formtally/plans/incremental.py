@@ -1,19 +1,12 @@
 """The keyed report kept as a table and brought up to date from newly arrived rows.
 
-Each run takes the form rows whose ``created_at`` lies after the last committed
-high-water mark and at or before the run's cutoff, and:
-
-1. adds their field sums to the partial-sum store (one partition per run,
-   keyed by the cutoff, so a rerun of the same cutoff replaces rather than adds);
-2. finds the references those rows touch (through company INN and the keyed
-   roster) and recomputes only their report blocks from the partial sums, which
-   are already reduced to company-period grain;
-3. appends the recomputed blocks to the report log (again one partition per
-   cutoff) and finally commits the cutoff as the new high-water mark.
-
-Readers see the committed state only: per reference, the block of its latest
-committed run.  A run that stops before its commit leaves partitions that the
-next run of the same cutoff overwrites, so nothing is lost or counted twice.
+Each run takes the form rows whose ``created_at`` lies after the last committed high-water mark and at or
+before the run's cutoff.  It adds their field sums to the stored sums of their companies, finds the
+references that those companies belong to, computes the report cells of these references anew from the
+sums, and replaces them in the report table.  Only buckets that hold touched companies or references are
+read and written, and one commit makes sums, cells and the new mark visible together.
+
+Cells are kept without the grid around them: reading the report fills the grid up to any run date.
 """
 
 from __future__ import annotations
@@ -23,144 +16,93 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.catalog import CATALOG_B, FORM_RANK, FORMS, Catalog
+from formtally.catalog import ANNUAL_FORMS, CATALOG_B, FORM_RANK, FORMS, Catalog
 from formtally.functions.inn import strict_integer
 from formtally.functions.periods import in_window, report_label
 from formtally.operators import roster as R
-from formtally.operators.rollup import field_sums, metric_array, metric_columns
+from formtally.operators.rollup import attach_company, field_sums, metric_array, metric_columns
 from formtally.plans import reports
-from formtally.plans.windows import Window, keyed_window
+from formtally.plans.windows import keyed_window
+from formtally.session import fresh_dir
+from formtally.sources.buckets import BucketStore, merge_sums
 from formtally.sources.tables import Tables
 
-BATCH_FORMAT = "%Y%m%dT%H%M%S.%f"
-REPORT_LOG_SCHEMA = (
-    "ref string, name string, inn bigint, year bigint, label string, metric string, value double, batch string"
-)
-
-
-def _label(cutoff: dt.datetime) -> str:
-    return cutoff.strftime(BATCH_FORMAT)
-
-
-def _commits(spark: SparkSession, store: str) -> DataFrame | None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return spark.read.parquet(f"{store}/commits").select("batch")
+MARK_FORMAT = "%Y%m%dT%H%M%S.%f"
+SUM_KEYS = ["companyId", "period", "year"]
+CELLS = "report-cells"
+CELL_SCHEMA = "ref string, name string, inn bigint, year bigint, label string, form string, metrics array<struct<metric:string,value:double>>"
 
 
-def committed_mark(spark: SparkSession, store: str) -> str | None:
-    """The latest committed cutoff label, or None before the first commit."""
-    marks = _commits(spark, store)
-    if marks is None:
-        return None
-    return marks.agg(F.max("batch")).first()[0]
-
-
-def _rows_between(tables: Tables, form: str, after: dt.datetime | None, upto: dt.datetime,
-                  window: Window) -> DataFrame:
-    rows = tables.form(form).where(in_window("period", window.filter_start, window.filter_end))
-    rows = rows.where(F.col("created_at") <= F.lit(upto))
+def _new_sums(tables: Tables, form: str, after: str | None, upto: dt.datetime, start: dt.date | None, catalog: Catalog) -> DataFrame:
+    """Field sums of the rows that arrived between two marks."""
+    rows = tables.form(form).where(in_window("period", start, None) & (F.col("created_at") <= F.lit(upto)))
     if after is not None:
-        rows = rows.where(F.col("created_at") > F.lit(after))
-    return rows
-
-
-def _check_batch(tables: Tables, batch: dict[str, DataFrame]) -> DataFrame:
-    """Fail when a new row's company has a non-integer INN or a quarterly row has no label.
-    Returns the touched company ids."""
-    touched = None
-    for form, rows in batch.items():
-        off_month = F.lit(False) if form == "RCP" else report_label("period").isNull()
-        ids = rows.groupBy("companyId").agg(F.max(off_month).alias("off_month"))
-        touched = ids if touched is None else touched.unionByName(ids)
-    touched = touched.groupBy("companyId").agg(F.max("off_month").alias("off_month"))
-    register = tables.companies.select(F.col("id").alias("companyId"), "inn")
-    known = touched.join(register, "companyId")
-    bad = known.where(strict_integer("inn").isNull() | F.col("off_month")).agg(F.count(F.lit(1))).scalar()
-    return known.select(
-        F.when(bad > 0, F.raise_error(F.lit("new rows break the keyed report's input rules")))
-        .otherwise(F.col("companyId")).alias("companyId")
-    ).distinct()
-
-
-def run_increment(spark: SparkSession, tables: Tables, roster: DataFrame, store: str,
-                  upto: dt.datetime, start=None, end=None, as_of=None,
-                  catalog: Catalog = CATALOG_B) -> str:
-    """Bring the report table at ``store`` up to the rows that arrived by ``upto``.
-    Returns the committed cutoff label."""
-    window = keyed_window(start, end, as_of)
-    label = _label(upto)
-    previous = committed_mark(spark, store)
-    if previous is not None and previous >= label:
-        return previous
-    after = dt.datetime.strptime(previous, BATCH_FORMAT) if previous else None
-    batch = {f: _rows_between(tables, f, after, upto, window) for f in FORMS}
-
-    schemas = {}
-    for form, rows in batch.items():
-        partial = field_sums(rows, form, catalog).withColumn("batch", F.lit(label))
-        schemas[form] = partial.schema
-        partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch").parquet(f"{store}/partials/{form}")
-
-    touched = _check_batch(tables, batch)
+        rows = rows.where(F.col("created_at") > F.lit(dt.datetime.strptime(after, MARK_FORMAT)))
+    # The annual form has no label to check, and its sums no period.
+    sums = field_sums(rows, form, catalog)
+    path = fresh_dir(rows.sparkSession, f"new-sums-{form}")
+    sums.write.parquet(path)
+    return rows.sparkSession.read.schema(sums.schema).parquet(path)
+
+
+def _touched(tables: Tables, sums: dict[str, DataFrame]) -> DataFrame:
+    """Registered companies with new rows (companyId).  Fails if one of them has a non-integer INN or a
+    quarterly row outside a quarter-end month."""
+    parts = [rows.select("companyId", (F.lit(form not in ANNUAL_FORMS) & report_label("period").isNull()).alias("off_month"))
+             for form, rows in sums.items()]
+    known = attach_company(parts[0].unionByName(parts[1]).unionByName(parts[2]), tables.companies)
+    bad = known.where(strict_integer("inn").isNull() | F.col("off_month")).limit(1).count()
+    if bad:
+        raise ValueError("new rows break the keyed report's input rules")
+    return known.select("companyId").distinct()
+
+
+def run_increment(spark: SparkSession, tables: Tables, roster: DataFrame, path: str, upto: dt.datetime,
+                  start=None, catalog: Catalog = CATALOG_B) -> str:
+    """Bring the report table at ``path`` up to the rows that arrived by ``upto``.  Returns the committed mark.
+
+    A cutoff that is not after the mark changes nothing.  ``start`` is the report's first period date and
+    must be the same in every run."""
+    store, mark = BucketStore(spark, path), upto.strftime(MARK_FORMAT)
+    record = store.record()
+    if record.mark is not None and record.mark >= mark:
+        return record.mark
+    first = keyed_window(start, None, upto.date()).filter_start
+    sums = {form: _new_sums(tables, form, record.mark, upto, first, catalog) for form in FORMS}
+    touched = _touched(tables, sums)
+    for form in FORMS:
+        record = merge_sums(store, record, f"sums-{form}", sums[form], SUM_KEYS)
+
     register = R.keyed_roster(roster).select("inn", "ref")
     platform = tables.companies.select(F.col("id").alias("companyId"), strict_integer("inn").alias("inn"))
-    touched_refs = touched.join(platform, "companyId").join(register, "inn").select("ref").distinct()
-    affected_inns = register.join(touched_refs, "ref", "left_semi").select("inn")
-    affected = platform.join(affected_inns, "inn", "left_semi")
-
+    refs = touched.join(platform, "companyId").join(register, "inn").select("ref").distinct()
+    affected = platform.join(register.join(refs, "ref", "left_semi"), "inn").select("companyId")
+    buckets = store.buckets_of(affected, "companyId")
     parts = []
     for form in FORMS:
-        partial = spark.read.schema(schemas[form]).parquet(f"{store}/partials/{form}")
-        valid = spark.createDataFrame([(label,)], "batch string")
-        if previous is not None:
-            valid = valid.unionByName(_commits(spark, store))
-        partial = partial.join(valid, "batch", "left_semi")
-        partial = partial.join(affected.select("companyId"), "companyId", "left_semi")
-        sum_cols = [c for c in partial.columns if c.startswith("sum")]
-        totals = partial.groupBy("companyId", "period", "year").agg(*[F.sum(c).alias(c) for c in sum_cols])
-        label_col = F.lit("Q4") if form == "RCP" else report_label("period")
-        wide = totals.join(affected.select("companyId", "inn"), "companyId").select(
-            F.lit(form).alias("form"), F.lit(FORM_RANK[form]).alias("form_rank"), "companyId", "inn",
-            "period", "year", label_col.alias("label"), *metric_columns(catalog, form),
-        )
-        names = tables.companies.select(F.col("id").alias("companyId"), "name")
-        parts.append(wide.join(names, "companyId").select(
-            "form", "form_rank", "companyId", "name", "inn", "period", "year", "label",
-            metric_array(catalog, form).alias("metrics"),
-        ))
-    wide = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    rows, chosen = reports.choose_keyed(wide, register)
-    block = reports.keyed_grid(rows, chosen, window, catalog)
-    refreshed = block.unionByName(
-        touched_refs.join(chosen, "ref", "left_anti").select(
-            "ref", *[F.lit(None).cast(t).alias(c) for c, t in
-                     (("name", "string"), ("inn", "bigint"), ("year", "bigint"), ("label", "string"),
-                      ("metric", "string"), ("value", "double"))]
-        )
-    )
-    refreshed.withColumn("batch", F.lit(label)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{store}/report")
-    spark.createDataFrame([(label, dt.datetime.now(dt.timezone.utc).isoformat())], "batch string, committed_at string") \
-        .write.mode("append").parquet(f"{store}/commits")
-    return label
-
-
-def read_report(spark: SparkSession, store: str) -> DataFrame:
-    """The committed report: per reference, the block written by its latest committed run."""
-    commits = _commits(spark, store)
-    log = spark.read.schema(REPORT_LOG_SCHEMA).parquet(f"{store}/report")
-    if commits is None:
-        return log.where(F.lit(False)).select("ref", "name", "inn", "year", "label", "metric", "value")
-    log = log.join(commits, "batch", "left_semi")
-    latest = log.groupBy("ref").agg(F.max("batch").alias("batch"))
-    current = log.join(latest, ["ref", "batch"], "left_semi")
-    return current.where(F.col("metric").isNotNull()).select(
-        "ref", "name", "inn", "year", "label", "metric", "value"
-    )
+        kept = store.read(record, f"sums-{form}", sums[form].schema, buckets).join(affected, "companyId", "left_semi")
+        label = F.lit("Q4") if form in ANNUAL_FORMS else report_label("period")
+        metrics = kept.select(*SUM_KEYS, label.alias("label"), *metric_columns(catalog, form))
+        parts.append(attach_company(metrics, tables.companies).select(
+            F.lit(form).alias("form"), F.lit(FORM_RANK[form]).alias("form_rank"), "companyId", "name",
+            strict_integer("inn").alias("inn"), "period", "year", "label", metric_array(catalog, form).alias("metrics")))
+    rows, chosen = reports.choose_keyed(parts[0].unionByName(parts[1]).unionByName(parts[2]), register)
+    cells = reports.last_value_cells(rows, ["ref", "year", "label"]).join(chosen, "ref")
+
+    schema = spark.createDataFrame([], CELL_SCHEMA).schema
+    changed = store.buckets_of(refs, "ref")
+    if changed:
+        others = store.read(record, CELLS, schema, changed).join(refs, "ref", "left_anti")
+        record = store.write(record, CELLS, others.unionByName(cells.select(schema.names)), "ref", changed)
+    store.commit(record, mark)
+    return mark
+
+
+def read_report(spark: SparkSession, path: str, start=None, end=None, as_of=None, catalog: Catalog = CATALOG_B) -> DataFrame:
+    """The committed report, its grid filled for the given window."""
+    store = BucketStore(spark, path)
+    cells = store.read(store.record(), CELLS, spark.createDataFrame([], CELL_SCHEMA).schema)
+    return reports.keyed_from_cells(cells, keyed_window(start, end, as_of), catalog)
 
 
 def arrival_cutoffs(tables: Tables, step_months: int = 12) -> list[dt.datetime]:

@@ -338,14 +338,14 @@ def report_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the open-window keyed report as a table by yearly arrival increments (the
+    """Build the open-window keyed report as a table by arrival increments of two years (the
     last one run twice, which changes nothing) and read the committed table."""
     t = _tables(spark, source_dir)
     store = fresh_dir(spark, "keyed-table")
-    cutoffs = incremental.arrival_cutoffs(t, step_months=12)
+    cutoffs = incremental.arrival_cutoffs(t, step_months=24)
     for cut in cutoffs + cutoffs[-1:]:
-        incremental.run_increment(spark, t, t.roster, store, cut, OPEN_WINDOW_START, None, RUN_DATE)
-    return incremental.read_report(spark, store)
+        incremental.run_increment(spark, t, t.roster, store, cut, OPEN_WINDOW_START)
+    return incremental.read_report(spark, store, OPEN_WINDOW_START, None, RUN_DATE)
 
 
 def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -205,10 +205,19 @@ def keyed_grid(rows: DataFrame, chosen: DataFrame, window: Window, catalog: Cata
 
 
 def _keyed_cells(rows: DataFrame, chosen: DataFrame, window: Window) -> DataFrame:
-    cells = last_value_cells(rows, ["ref", "year", "label"])
+    return _on_grid(chosen, last_value_cells(rows, ["ref", "year", "label"]), window)
+
+
+def _on_grid(chosen: DataFrame, cells: DataFrame, window: Window) -> DataFrame:
     return _grid(chosen, window).join(cells, ["ref", "year", "label", "form"], "left")
 
 
+def keyed_from_cells(cells: DataFrame, window: Window, catalog: Catalog = CATALOG_B) -> DataFrame:
+    """The keyed report from kept cells (ref, name, inn, year, label, form, metrics), at least one for each reference."""
+    chosen = cells.select("ref", "name", "inn").distinct()
+    return _explode_cells(_on_grid(chosen, cells.drop("name", "inn"), window), catalog).select(*REPORT_COLUMNS)
+
+
 def keyed_cells(rows: DataFrame, chosen: DataFrame, window: Window, catalog: Catalog = CATALOG_B) -> DataFrame:
     """The keyed report before its metrics are melted: one row per reference, quarter and form, with the
     metrics packed in an array and 0 for missing values."""

@@ -62,6 +62,17 @@ def hadoop_path(spark: SparkSession, path: str):
     return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def move_file(spark: SparkSession, source, target, overwrite: bool) -> None:
+    """Move a file in one step; an existing target is replaced or an error."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE if overwrite else rename.NONE
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = (path.getFileSystem(configuration).makeQualified(path) for path in (source, target))
+    hadoop.FileContext.getFileContext(target.toUri(), configuration).rename(source, target, options)
+
+
 _run_dirs: dict[str, str] = {}
 
 

@@ -7,13 +7,14 @@ rows.  Sinks are Parquet folders:
 
 * append-only outputs use the file sink, whose commit log makes each micro-batch
   land exactly once;
-* continuously updated results (``update`` mode) are written by
+* sums are a table updated in place: each batch rewrites the buckets it touches
+  and commits its batch id with them;
+* other continuously updated results (``update`` mode) are written by
   ``foreachBatch`` as one folder per batch id - a replayed batch overwrites its
   own folder, so replays are idempotent - and ``read_latest`` resolves the
   current table as the latest row per key.
 
-State that must cover all history (exact de-duplication by id, sums per company
-period) lives in the state store; ``STREAM_CONF`` selects the RocksDB store so
+State that must cover all history (exact de-duplication by id) lives in the state store; ``STREAM_CONF`` selects the RocksDB store so
 state spills to local disk and is checkpointed incrementally.
 """
 
@@ -26,8 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from formtally.catalog import CATALOG_A, Catalog
 from formtally.functions.periods import report_label, report_year
 from formtally.operators.quality import late_days
+from formtally.operators.rollup import attach_company, field_sums, metric_columns
+from formtally.sources.buckets import BucketStore, merge_sums
 from formtally.sources.tables import form_schema
 
+SUM_KEYS = ["companyId", "period", "year"]
+
 STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -69,38 +74,27 @@ def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in value_cols])
 
 
-def quarterly_sums(rows: DataFrame, companies: DataFrame, sink: str, checkpoint: str,
-                   catalog: Catalog = CATALOG_A, available_now: bool = True) -> StreamingQuery:
-    """Keep catalog RA sums per company and period date up to date as rows arrive.
+def quarterly_sums(rows: DataFrame, sink: str, checkpoint: str, catalog: Catalog = CATALOG_A, available_now: bool = True) -> StreamingQuery:
+    """Keep RA field sums per company and period date up to date as rows arrive.
 
-    Rows join the static company register (unknown companies drop out); the
-    running sums live in the state store and every batch writes the groups it
-    changed.  Read the result with ``read_quarterly_sums``."""
-    register = companies.select(F.col("id").alias("companyId"), "name", "inn")
-    fields = sorted({n for m in catalog.for_form("RA") for n in m.fields})
-    sums = rows.join(register, "companyId").groupBy("companyId", "name", "inn", "period").agg(
-        *[F.sum(f"field{n}").alias(f"sum{n}") for n in fields]
-    )
-    metrics = []
-    for m in catalog.for_form("RA"):
-        if len(m.fields) == 1:
-            expr = F.col(f"sum{m.fields[0]}")
-        else:
-            expr = sum((F.coalesce(F.col(f"sum{n}"), F.lit(0)) for n in m.fields[1:]),
-                       F.coalesce(F.col(f"sum{m.fields[0]}"), F.lit(0)))
-        metrics.append(expr.cast("double").alias(m.name))
-    out = sums.select(
-        "companyId", "name", "inn", "period",
-        report_year("period").alias("year"), report_label("period").alias("label"), *metrics,
-    )
-    writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_batch_writer(sink))
-    return _run(writer, available_now)
+    Every batch adds its sums to the table at ``sink`` in place and commits its number with them, so a batch
+    that is replayed after a stop changes nothing.  Read the result with ``read_quarterly_sums``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store = BucketStore(batch.sparkSession, sink)
+        record = store.record()
+        if record.mark is None or int(record.mark) < batch_id:
+            store.commit(merge_sums(store, record, "sums", field_sums(batch, "RA", catalog), SUM_KEYS), str(batch_id))
+
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
 
 
-def read_quarterly_sums(spark: SparkSession, sink: str, catalog: Catalog = CATALOG_A) -> DataFrame:
-    table = read_latest(spark, sink, ["companyId", "period"])
-    return table.select("companyId", "name", "inn", "period", "year", "label", *catalog.names("RA"))
+def read_quarterly_sums(spark: SparkSession, sink: str, companies: DataFrame, catalog: Catalog = CATALOG_A) -> DataFrame:
+    """The catalog's RA metrics per registered company and period date, under the company's present name."""
+    store = BucketStore(spark, sink)
+    schema = field_sums(spark.createDataFrame([], form_schema("RA")), "RA", catalog).schema
+    sums = store.read(store.record(), "sums", schema)
+    named = attach_company(sums.select("companyId", "period", "year", report_label("period").alias("label"), *metric_columns(catalog, "RA")), companies)
+    return named.select("companyId", "name", "inn", "period", "year", "label", *catalog.names("RA"))
 
 
 def dedup_forms(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
