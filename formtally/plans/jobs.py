@@ -164,12 +164,16 @@ def _target(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/exports/{name}.csv"
 
 
-def _exported(report: DataFrame, export: Callable[[DataFrame, str], None], target: str) -> DataFrame:
-    """Compute ``report`` once, write it as the CSV file ``target`` and return its rows."""
-    spark = report.sparkSession
-    path = fresh_dir(spark, "report-rows")
+def _computed(report: DataFrame) -> DataFrame:
+    """The rows of ``report`` computed once, for whoever reads them several times."""
+    path = fresh_dir(report.sparkSession, "report-rows")
     report.write.parquet(path)
-    rows = spark.read.schema(report.schema).parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
+def _exported(report: DataFrame, export: Callable[[DataFrame, str], None], target: str) -> DataFrame:
+    """Compute ``report``, write it as the CSV file ``target`` and return its rows."""
+    rows = _computed(report)
     export(rows, target)
     return rows
 
@@ -293,7 +297,7 @@ def year_to_date_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def company_metric_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.metric_rank(_keyed(spark, source_dir, OPEN_WINDOW_START, None))
+    return trends.metric_rank(_computed(_keyed(spark, source_dir, OPEN_WINDOW_START, None)))
 
 
 # ---- exports --------------------------------------------------------------------------------
