@@ -75,9 +75,8 @@ class ToxicityModel:
         self.word_ratio = np.log(word[:, 0]) - np.log(word[:, 1])
         self.weights = np.array([-2.0, *[0.0] * len(WINDOWS), 1.0, 0.0])
         self.pairs, self.pair_ratio = np.zeros(1, dtype=np.uint64), np.zeros(1)
-        if pairs is not None and (pairs["toxic"] + pairs["plain"] >= LEAST_PAIRS).any():
+        if pairs is not None and len(pairs):
             at = {w: i for i, w in enumerate(counts["word"])}
-            pairs = pairs[pairs["toxic"] + pairs["plain"] >= LEAST_PAIRS]
             pairs = pairs[pairs["first"].isin(at) & pairs["second"].isin(at)]
             first, second = pairs["first"].map(at).to_numpy(dtype=int), pairs["second"].map(at).to_numpy(dtype=int)
             together = pairs[["toxic", "plain"]].to_numpy(dtype=float)
@@ -175,7 +174,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                         pa.array(found if toxic else none), pa.array(none if toxic else found)], ["pair", "first", "second", "toxic", "plain"])
 
     counts = drawn.where(~F.col("fit")).select("toxic", "text").mapInArrow(count, "pair long, first string, second string, toxic long, plain long") \
-        .groupBy("pair", "first", "second").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")).where("toxic + plain > 1").toPandas()
+        .groupBy("pair", "first", "second").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")).where(F.col("toxic") + F.col("plain") >= F.when(F.col("second").isNull(), 2).otherwise(LEAST_PAIRS)).toPandas()
     single = counts["second"].isna()
     model = ToxicityModel(counts[single].rename(columns={"first": "word"})[["word", "toxic", "plain"]], counts[~single])
 
