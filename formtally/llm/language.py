@@ -9,6 +9,7 @@ Words are parsed with the blanks around them, and equal words of a slice are par
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,7 @@ class LanguageModel:
     In scripts of more letters than there are symbols, letters share them; a letter that the sample lacks has none."""
 
     def __init__(self, samples: dict[str, str]):
+        self.samples = samples
         self.languages = sorted(samples)
         self.codes, self.tables = [], []
         for name in self.languages:
@@ -77,6 +79,10 @@ class LanguageModel:
             self.codes.append(codes)
             self.tables.append(suffix_automaton(codes[sample].tolist()))
 
+    def __reduce__(self) -> tuple:
+        """Only the samples travel to the tasks; each worker process builds the automata once."""
+        return _built, (tuple(sorted(self.samples.items())),)
+
     def phrases(self, words: pa.Array) -> np.ndarray:
         """Phrases that each word takes in each language."""
         points = _points(" " + " ".join(words.to_pylist()) + " ")
@@ -110,6 +116,11 @@ class LanguageModel:
         return [self.languages[b] if n else UNKNOWN for b, n in zip(best, letters)], score
 
 
+@lru_cache(maxsize=1)
+def _built(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
+    return LanguageModel(dict(samples))
+
+
 def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
 
