@@ -52,7 +52,7 @@ def test_keyed_export_values_are_plain(spark, sf001):
     assert not any("E" in line.rsplit(",", 1)[1] or line.endswith(".0") for line in lines[1:])
 
 
-def test_export_run_writes_the_keyed_report_of_the_snapshot(spark, odd, sf001, tmp_path):
+def test_export_run_writes_the_keyed_report_of_the_snapshot(spark, sf001, tmp_path):
     target = f"{tmp_path}/report.csv"
     for _ in range(2):  # the second run replaces the file
         records = jobs.report_export_run(spark, sf001, target)
