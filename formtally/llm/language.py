@@ -24,6 +24,8 @@ UNKNOWN = "und"
 #: Characters of sample text for each language, and how many of them one text gives at most.
 SAMPLE_CHARS = 30_000
 PIECE_CHARS = 3_000
+#: Texts are drawn from 2**RANGE_BITS ranges of hashes.
+RANGE_BITS = 16
 SYMBOLS = 64
 SLICE_BYTES = 1 << 21
 #: How fast the weight of a language falls with its phrases beyond the fewest.
@@ -133,10 +135,15 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = labelled.select(F.col(lang_col).alias("lang"), piece.alias("text")).where("lang is not null and text != ''") \
         .withColumn("draw", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("draw")
-    # Each text has a character at least, so no more texts than characters are needed.
-    sizes = rows.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("size")) \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_CHARS)
-    chosen = sizes.withColumn("before", F.sum("size").over(order) - F.col("size")).where(F.col("before") < SAMPLE_CHARS)
+    sizes = rows.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("size"))
+    # Sizes are first summed by the leading bits of the hashes, so that only the hashes of the first
+    # few of these ranges are put in order, however many texts a language has.
+    span = F.shiftright("draw", 64 - RANGE_BITS)
+    filled = sizes.groupBy("lang", span.alias("span")).agg(F.sum("size").alias("size")) \
+        .withColumn("before", F.sum("size").over(Window.partitionBy("lang").orderBy("span")) - F.col("size"))
+    last = filled.where(F.col("before") < SAMPLE_CHARS).groupBy("lang").agg(F.max("span").alias("last"))
+    first = sizes.join(F.broadcast(last), "lang").where(span <= F.col("last"))
+    chosen = first.withColumn("before", F.sum("size").over(order) - F.col("size")).where(F.col("before") < SAMPLE_CHARS)
     drawn = rows.join(F.broadcast(chosen.select("lang", "draw")), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
     samples: dict[str, str] = {}
     for lang, text in sorted(drawn.select("lang", "text").collect()):

@@ -128,6 +128,25 @@ class PassageIndex:
                         found.append(np.stack([first[inside] + text, passages[inside]], axis=1))
         return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
 
+    def outdone(self, passage: int, rival: int, shingles: np.ndarray) -> bool:
+        """Whether two passages have half of the smaller one in common, and a text of these shingles
+        holds more of what only the rival has than of what only the passage has."""
+        own, other = self.sets[passage], self.sets[rival]
+        if 2 * len(np.intersect1d(own, other)) < min(len(own), len(other)):
+            return False
+        # A passage that the other one includes has nothing of its own to show: half counts as held.
+        held = [np.isin(part, shingles).mean() if len(part) else 0.5 for part in (np.setdiff1d(own, other), np.setdiff1d(other, own))]
+        return held[0] < held[1]
+
+    def told_apart(self, texts: Words, found: list[tuple]) -> list[tuple]:
+        """The matches that no similar passage found in the same text outdoes."""
+        by_text: dict[int, list[int]] = {}
+        for text, passage, *_ in found:
+            by_text.setdefault(text, []).append(passage)
+        return [match for match in found if not any(
+            self.outdone(match[1], rival, texts.hashes[texts.offsets[match[0]]:texts.offsets[match[0] + 1]])
+            for rival in by_text[match[0]] if rival != match[1])]
+
     def matches(self, texts: Words) -> list[tuple[int, int, float, int, int]]:
         """Text, passage, exact containment, and the first and last word of the shingles found."""
         found = []
@@ -152,13 +171,15 @@ def shingle_sets(texts: list[str], ignore_punctuation: bool = False) -> list[np.
 
 
 def find_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  passage_id: str = "item_id", passage_text: str = "text", ignore_punctuation: bool = False) -> DataFrame:
+                  passage_id: str = "item_id", passage_text: str = "text", ignore_punctuation: bool = False,
+                  tell_apart: bool = False) -> DataFrame:
     """Find every document that holds 75 % or more of a passage's distinct five-word shingles.
 
     Columns: the document id, the passage id, containment, first_word and last_word (word
     positions, from 0, of the shingles found); one row for each document and passage.  Null,
     empty and blank texts and passages match nothing.  Passages beyond ``PASS_BYTES`` are
-    searched for in further passes, each with a bounded part of them."""
+    searched for in further passes, each with a bounded part of them.  With ``tell_apart``, only the
+    best of similar passages of one pass is given where a text holds what sets it apart."""
     known = passages.select(F.col(passage_id).alias("p"), F.col(passage_text).alias("t")).where("t is not null")
     rounds = max(1, math.ceil((known.agg(F.sum(F.octet_length("t"))).first()[0] or 0) / PASS_BYTES))
     kinds = {f.name: f.dataType.simpleString() for f in [*docs.schema, *known.schema]}
@@ -173,7 +194,10 @@ def find_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id",
             for batch in batches:
                 for start, column in slices(batch.column(1)):
                     hashes = word_hashes(_plain(column) if ignore_punctuation else column)
-                    hits = index.matches(shingle_hashes(hashes, SHINGLE_WORDS))
+                    shingles = shingle_hashes(hashes, SHINGLE_WORDS)
+                    hits = index.matches(shingles)
+                    if tell_apart:
+                        hits = index.told_apart(shingles, hits)
                     if hits:
                         text, passage, held, first, last = map(list, zip(*hits))
                         yield pa.RecordBatch.from_arrays([

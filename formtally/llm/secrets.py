@@ -2,7 +2,8 @@
 
 Three patterns find secrets by their look.  Beside them, assignments are read as pairs of a name
 and a literal; a name that is assigned another name takes over its literal, and a literal counts as
-a secret when a name that holds it is sensitive and its characters look chosen at random.
+a secret when a name that holds it is sensitive and its characters look chosen at random.  A type
+may stand between name and literal.
 """
 
 from __future__ import annotations
@@ -23,18 +24,22 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _PAIR = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]*+[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+"""
+    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]*+[ \t]*+"""
+    r"""(?:\??:[ \t]*+[A-Za-z_&][\w.:<>\[\]?&]*+(?:[ \t]*+\|[ \t]*+\w++)*+[ \t]*+(?==[^=>])|(?=[:=]))"""
+    r"""(?::=|=>|[:=])(?!=)[ \t]*+"""
     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]<>]++))""")
 
 #: Parts of names, and how sure each makes that the value is secret.
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0,
+    "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0, "api": 0.4,
     "credential": 0.9, "credentials": 0.9, "auth": 0.6, "bearer": 0.8, "key": 0.5, "private": 0.5, "access": 0.3,
 }
 LEAST_LENGTH = 8
 LEAST_SCORE = 0.5
 #: Bits for each character from which a literal looks entirely random.
 RANDOM_BITS = 3.0
+#: What a literal without digits, or with blanks, keeps of its score: enough only under a clearly sensitive name.
+NO_DIGIT, BLANK = 0.6, 0.85
 
 
 def name_score(name: str) -> float:
@@ -43,27 +48,31 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in parts))
 
 
-def literal_score(literal: str) -> float:
-    """How random a literal looks, from 0 to 1; short ones, phrases and placeholders score 0."""
-    if len(literal) < LEAST_LENGTH or re.search(r"\s|\$\{|\{\{|^<.*>$|^https?:", literal) or not re.search(r"\d", literal):
+def literal_score(literal: str, quoted: bool = True) -> float:
+    """How random a literal looks, from 0 to 1.  Short ones and placeholders score 0; so do, without
+    a digit, bare words and labels that name a secret ("Enter your password")."""
+    if len(literal) < LEAST_LENGTH or re.search(r"\$\{|\{\{|^<.*>$|^https?:", literal):
         return 0.0
     counts = Counter(literal).values()
-    return min(1.0, -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts) / RANDOM_BITS)
+    score = min(1.0, -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts) / RANDOM_BITS)
+    if not re.search(r"\d", literal):
+        score *= NO_DIGIT if quoted and not name_score(literal) else 0.0
+    return score * BLANK if re.search(r"\s", literal) else score
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int, str, float]]:
     """Start, end, name and score of the literals that sensitive names hold, constants propagated."""
-    held: dict[str, tuple[int, int]] = {}
+    held: dict[str, tuple[int, int, bool]] = {}
     found: dict[tuple[int, int], tuple[str, float]] = {}
     for match in _PAIR.finditer(text):
         name, group = match[1], next(g for g in (2, 3, 4) if match[g] is not None)
-        span = held.get(match[4], match.span(4)) if group == 4 else match.span(group)
-        held[name] = span
+        literal = (*match.span(group), group != 4)
+        held[name] = start, end, quoted = held.get(match[4], literal) if group == 4 else literal
         score = name_score(name)
         if score >= LEAST_SCORE:
-            score *= literal_score(text[slice(*span)])
-            if score >= LEAST_SCORE and score > found.get(span, ("", 0.0))[1]:
-                found[span] = (name, score)
+            score *= literal_score(text[start:end], quoted)
+            if score >= LEAST_SCORE and score > found.get((start, end), ("", 0.0))[1]:
+                found[start, end] = (name, score)
     return [(*span, name, score) for span, (name, score) in found.items()]
 
 
