@@ -19,12 +19,14 @@ from formtally.catalog import CATALOG_A, CATALOG_B, DIFFERING_METRICS, FORMS, Ca
 from formtally.functions.inn import digits_integer, lenient_integer
 from formtally.functions.periods import calendar_label, in_window, report_label, report_year, spine_column
 from formtally.functions.text import float_literal, plain_decimal
-from formtally.operators import estimates, hierarchy, models, quality, sketches, trends
+from formtally.operators import control_chart, estimates, hierarchy, models, quality, sketches, trends
 from formtally.operators import roster as R
+from formtally.operators.completion import quarter_completion
 from formtally.operators.nearest_names import unmatched_entries
 from formtally.operators.numbering import numbered
 from formtally.operators.records import csv_records
 from formtally.operators.rollup import cents_to_double, check_catalog_columns, company_sums, sum_cents
+from formtally.operators.roster_repair import publish_roster, repaired
 from formtally.plans import incremental, reports
 from formtally.plans.reconciliation import reconcile_values
 from formtally.plans.restatements import restatements
@@ -404,6 +406,16 @@ def roster_unmatched_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return unmatched_entries(t.roster, t.companies)
 
 
+def roster_repair(spark: SparkSession, source_dir: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Repair the raw roster: rows that the strict load accepts become the roster file ``target``, the
+    others a quarantine table with their outcome.  Columns: line_no, ref, inn, outcome."""
+    t = _tables(spark, source_dir)
+    rows = _computed(repaired(t.roster, t.companies))
+    rows.where("inn is null").write.mode("overwrite").parquet(quarantine or fresh_dir(spark, "roster-quarantine"))
+    publish_roster(rows.where("inn is not null"), target or f"{work_dir(spark)}/exports/roster.csv")
+    return rows.select("line_no", "ref", "inn", "outcome")
+
+
 def roster_top_parent(spark: SparkSession, source_dir: str) -> DataFrame:
     return hierarchy.top_parents(_tables(spark, source_dir).roster)
 
@@ -493,6 +505,16 @@ def missing_field_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.missing_field_estimates(_tables(spark, source_dir).forms)
 
 
+def quarter_completion_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return quarter_completion(t.forms, t.companies, CATALOG_A, RUN_DATE)
+
+
+def claims_control_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return control_chart.claims_control_chart(t.form("RA"), t.companies)
+
+
 def late_filing_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return models.late_filing_risk(t.forms, t.companies)
