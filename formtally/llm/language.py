@@ -25,7 +25,7 @@ UNKNOWN = "und"
 SAMPLE_CHARS = 30_000
 PIECE_CHARS = 3_000
 #: Texts are drawn from 2**RANGE_BITS ranges of hashes.
-RANGE_BITS = 16
+RANGE_BITS = 12
 SYMBOLS = 64
 SLICE_BYTES = 1 << 21
 #: How fast the weight of a language falls with its phrases beyond the fewest.
