@@ -77,16 +77,19 @@ def assigned_secrets(text: str) -> list[tuple[int, int, str, float]]:
 
 
 def find_secrets(text: str) -> list[dict]:
-    """All spans of a text by start, then by kind; positions count characters, ends are exclusive."""
-    spans = []
+    """All spans of a text by start, then by kind; positions count characters, ends are exclusive.
+
+    The span of an assignment holds its name as well as the value, that of a literal the value alone."""
+    spans, assigned = [], []
     lower = text.lower()
     if any(word in lower for word in _ASSIGN_WORDS):
-        spans += [("assign", *m.span(1), None, 1.0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
+        assigned = [m for m in _ASSIGN.finditer(text) if len(m[1]) >= LEAST_LENGTH]
+        spans += [("assign", *m.span(), None, 1.0) for m in assigned]
     if "AKIA" in text:
         spans += [("access", *m.span(), None, 1.0) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span(), None, 1.0) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
-        known = {span[1:3] for span in spans}
+        known = {span[1:3] for span in spans} | {m.span(1) for m in assigned}
         spans += [("literal", *s) for s in assigned_secrets(text) if s[:2] not in known]
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [dict(zip(("kind", "start", "end", "name", "score"), span)) for span in spans]
