@@ -45,13 +45,15 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def read_form_stream(spark: SparkSession, folder: str, form: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of one form's rows from Parquet files arriving in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(form_schema(form))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_form_stream(spark: SparkSession, folder: str, form: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of one form's rows from Parquet files arriving in ``folder``, oldest first.
+
+    A batch takes all files that have arrived since the last one.  Every batch writes state and may rewrite
+    sums, so a backlog read file by file would cost that for each file; ``files_per_batch`` sets a limit."""
+    reader = spark.readStream.schema(form_schema(form))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:

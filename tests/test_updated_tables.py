@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formtally.plans import incremental, reports
 from formtally.sources.buckets import BucketStore, merge_sums
 from formtally.sources.tables import Tables, form_schema, load_tables
+from formtally.streaming.forms import quarterly_sums, read_form_stream
 from frames import assert_same, spark_rows
 
 
@@ -58,3 +59,13 @@ def test_a_batch_with_a_bad_inn_leaves_the_table_alone(spark, tmp_path):
     assert BucketStore(spark, path).record().mark == mark
     report = incremental.read_report(spark, path, "2024-01-01", "2024-02-01")
     assert report.count() == 33 and report.where("value != 0").count() > 20
+
+
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
+    row = [1, 5, dt.date(2024, 3, 1), dt.datetime(2024, 4, 1)]
+    rows = spark.createDataFrame([row + [None] * (len(form_schema("RA")) - 4)] * 6, form_schema("RA")).repartition(6)
+    for _ in range(2):
+        rows.write.mode("append").parquet(str(tmp_path / "arrived"))
+        stream = read_form_stream(spark, str(tmp_path / "arrived"), "RA")
+        quarterly_sums(stream, str(tmp_path / "sums"), str(tmp_path / "progress")).awaitTermination()
+    assert BucketStore(spark, str(tmp_path / "sums")).record().number == 2
