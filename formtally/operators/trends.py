@@ -64,7 +64,8 @@ def metric_rank(report: DataFrame) -> DataFrame:
     counts = running_counts(report.withColumn("less", -F.col("value")), group, "less") \
         .select(*group, (-F.col("v")).alias("value"), (F.col("below") + 1).cast("int").alias("rank"))
     sizes = report.groupBy(*group).agg(F.count(F.lit(1)).alias("refs"))
-    return report.join(counts, [*group, "value"]).join(sizes, group) \
+    # Sizes go to the distinct values first, so the report's rows move for one join only.
+    return report.join(counts.join(sizes, group), [*group, "value"]) \
         .select("ref", "year", "label", "metric", "value", "rank", "refs")
 
 

@@ -146,3 +146,8 @@ def test_anomaly_score_flags_planted_outlier(spark, tables):
     scores = models.submission_anomaly_scores({"RA": forms["RA"], "OZ": forms["OZ"], "RCP": forms["RCP"]})
     top = scores.orderBy(F.col("score").desc()).first()
     assert top["id"] == -1 and top["top_field"] == "field13"
+
+
+def test_ranks_and_sizes_reach_the_report_in_one_join(report):
+    plan = trends.metric_rank(report)._jdf.queryExecution().optimizedPlan().toString()
+    assert "value" in next(line for line in plan.splitlines() if "Join" in line)
