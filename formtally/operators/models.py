@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from formtally.catalog import FORM_FIELDS, FORMS
 from formtally.functions.periods import quarter_ordinal
 from formtally.operators.quality import DAY_MICROS, LATE_DAYS, filed_labels
+from formtally.session import kept
 
 
 
@@ -81,7 +82,8 @@ def submission_anomaly_scores(forms: dict[str, DataFrame], min_history: int = 5)
     for form in FORMS:
         fields = [f"field{n}" for n in FORM_FIELDS[form]]
         subs = forms[form].dropDuplicates(["id"])
-        logged = subs.select("id", "companyId", "period", *[_log_scale(F.col(f).cast("double")).alias(f) for f in fields])
+        # Both baselines and the scores read the distinct submissions, which are found only once.
+        logged = kept(subs.select("id", "companyId", "period", *[_log_scale(F.col(f).cast("double")).alias(f) for f in fields]), "submissions")
         stats = []
         for f in fields:
             stats += [F.avg(f).alias(f"mu_{f}"), F.stddev_pop(f).alias(f"sd_{f}"), F.count(f).alias(f"n_{f}")]

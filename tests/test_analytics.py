@@ -151,3 +151,8 @@ def test_anomaly_score_flags_planted_outlier(spark, tables):
 def test_ranks_and_sizes_reach_the_report_in_one_join(report):
     plan = trends.metric_rank(report)._jdf.queryExecution().optimizedPlan().toString()
     assert "value" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_anomaly_scores_find_distinct_submissions_once(tables):
+    plan = models.submission_anomaly_scores(tables.forms)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(" not in plan
