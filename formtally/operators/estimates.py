@@ -13,26 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtally.catalog import FORM_FIELDS, FORMS
-from formtally.session import fresh_dir
+from formtally.session import kept
 
 #: A level from few values is drawn towards the mean, as if so many average values belonged to it.
 ROW_PRIOR, COMPANY_PRIOR = 3, 20
 LEVELS = ("one", "row_level", "company_level", "field_level")
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _levels(rows: DataFrame, fields: list[int]) -> DataFrame:
     """One row for each submission and field: its scaled value ``z`` (null if empty) and the levels around it,
     none of which includes the value itself."""
     total = sum((F.coalesce(f"z{n}", F.lit(0.0)) for n in fields), F.lit(0.0))
     count = sum((F.col(f"z{n}").isNotNull().cast("int") for n in fields), F.lit(0))
     rows = rows.withColumns({"total": total, "count": count})
-    companies = _kept(rows.groupBy("companyId").agg(
+    companies = kept(rows.groupBy("companyId").agg(
         F.sum("total").alias("all_total"), F.sum("count").alias("all_count"),
         F.array(*[F.coalesce(F.sum(f"z{n}"), F.lit(0.0)) for n in fields]).alias("sums"),
         F.array(*[F.count(f"z{n}") for n in fields]).alias("counts")), "company-levels")
@@ -66,12 +60,13 @@ def estimate_form(rows: DataFrame, form: str) -> DataFrame:
     """Estimates for the empty fields of one form's submissions.  Copies of a submission count once.
     A field that nobody filled in is estimated as 0.  Columns: form, id, field, estimate."""
     fields = list(FORM_FIELDS[form])
-    once = _kept(rows.dropDuplicates(["id"]).select("id", "companyId", *[F.asinh(F.col(f"field{n}").cast("double")).alias(f"v{n}") for n in fields]), "submissions")
+    once = kept(rows.dropDuplicates(["id"]).select("id", "companyId", *[F.asinh(F.col(f"field{n}").cast("double")).alias(f"v{n}") for n in fields]), "submissions")
     spread = once.agg(*[F.avg(f"v{n}").alias(f"mean{n}") for n in fields], *[F.stddev_pop(f"v{n}").alias(f"spread{n}") for n in fields]).first()
     means = [spread[f"mean{n}"] or 0.0 for n in fields]
     spreads = [spread[f"spread{n}"] or 1.0 for n in fields]
     scaled = once.select("id", "companyId", *[((F.col(f"v{n}") - m) / s).alias(f"z{n}") for n, m, s in zip(fields, means, spreads)])
-    cells = _kept(_levels(scaled, fields), "field-levels")
+    # There are many more fields than submissions: the levels are worked out twice rather than stored.
+    cells = _levels(scaled, fields)
 
     def of_field(values: list) -> Column:
         return F.get(F.array(*[F.lit(v) for v in values]), "at")

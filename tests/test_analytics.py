@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from formtally.operators import models, quality, sketches, trends
+from formtally import session
+from formtally.operators import estimates, models, quality, sketches, trends
 from formtally.sources.tables import load_tables
 
 
@@ -156,3 +157,16 @@ def test_ranks_and_sizes_reach_the_report_in_one_join(report):
 def test_anomaly_scores_find_distinct_submissions_once(tables):
     plan = models.submission_anomaly_scores(tables.forms)._jdf.queryExecution().optimizedPlan().toString()
     assert "first(" not in plan
+
+
+def test_missing_fields_are_not_stored_one_by_one(tables, monkeypatch):
+    stored = []
+
+    def kept(rows, name):
+        stored.append(session.kept(rows, name))
+        return stored[-1]
+
+    monkeypatch.setattr(estimates, "kept", kept)
+    submissions = tables.form("OZ")
+    assert estimates.estimate_form(submissions, "OZ").count() > 0
+    assert stored and all(rows.count() <= submissions.count() for rows in stored)
