@@ -7,12 +7,8 @@ rows.  Sinks are Parquet folders:
 
 * append-only outputs use the file sink, whose commit log makes each micro-batch
   land exactly once;
-* sums are a table updated in place: each batch rewrites the buckets it touches
-  and commits its batch id with them;
-* other continuously updated results (``update`` mode) are written by
-  ``foreachBatch`` as one folder per batch id - a replayed batch overwrites its
-  own folder, so replays are idempotent - and ``read_latest`` resolves the
-  current table as the latest row per key.
+* sums and counts are a table updated in place: each batch rewrites the buckets it touches
+  and commits its batch id with them, so a replayed batch changes nothing.
 
 State that must cover all history (exact de-duplication by id) lives in the state store; ``STREAM_CONF`` selects the RocksDB store so
 state spills to local disk and is checkpointed incrementally.
@@ -20,6 +16,8 @@ state spills to local disk and is checkpointed incrementally.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +30,7 @@ from formtally.sources.buckets import BucketStore, merge_sums
 from formtally.sources.tables import form_schema
 
 SUM_KEYS = ["companyId", "period", "year"]
+FILER_KEYS = ["companyId", "year", "label"]
 
 STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -61,19 +60,14 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The current state of an upserted result: per key, the row of the latest batch."""
-    log = spark.read.parquet(path)
-    value_cols = [c for c in log.columns if c not in key and c != "batch_id"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("r"))
-    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in value_cols])
+def _adding(sink: str, table: str, sums: Callable[[DataFrame], DataFrame], keys: list[str]):
+    """Adds the sums of each batch to a table at ``sink``, and each batch only once."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store = BucketStore(batch.sparkSession, sink)
+        record = store.record()
+        if record.mark is None or int(record.mark) < batch_id:
+            store.commit(merge_sums(store, record, table, sums(batch), keys), str(batch_id))
+    return add
 
 
 def quarterly_sums(rows: DataFrame, sink: str, checkpoint: str, catalog: Catalog = CATALOG_A, available_now: bool = True) -> StreamingQuery:
@@ -81,12 +75,7 @@ def quarterly_sums(rows: DataFrame, sink: str, checkpoint: str, catalog: Catalog
 
     Every batch adds its sums to the table at ``sink`` in place and commits its number with them, so a batch
     that is replayed after a stop changes nothing.  Read the result with ``read_quarterly_sums``."""
-    def add(batch: DataFrame, batch_id: int) -> None:
-        store = BucketStore(batch.sparkSession, sink)
-        record = store.record()
-        if record.mark is None or int(record.mark) < batch_id:
-            store.commit(merge_sums(store, record, "sums", field_sums(batch, "RA", catalog), SUM_KEYS), str(batch_id))
-
+    add = _adding(sink, "sums", lambda batch: field_sums(batch, "RA", catalog), SUM_KEYS)
     return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
 
 
@@ -141,14 +130,22 @@ def split_late_rows(streams: dict[str, DataFrame], main_sink: str, late_sink: st
 
 def filers_per_quarter(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count companies with at least one RA row per report quarter, continuously; late
-    rows still count in their quarter.  Read with ``read_latest(.., ["year", "label"])``."""
+    rows still count in their quarter.
+
+    The table at ``sink`` holds the number of rows of each company and quarter, so a batch is
+    reduced to that before anything moves.  Read the result with ``read_filers``."""
     filed = rows.select(
         "companyId", report_year("period").alias("year"), report_label("period").alias("label")
-    ).where(F.col("label").isNotNull()).dropDuplicates(["year", "label", "companyId"])
-    counts = filed.groupBy("year", "label").agg(F.count(F.lit(1)).alias("companies"))
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_batch_writer(sink))
-    return _run(writer, available_now)
+    ).where(F.col("label").isNotNull())
+    add = _adding(sink, "filers", lambda batch: batch.groupBy(*FILER_KEYS).agg(F.count(F.lit(1)).alias("rows")), FILER_KEYS)
+    return _run(filed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
+
+
+def read_filers(spark: SparkSession, sink: str) -> DataFrame:
+    """Companies with at least one row so far per report quarter.  Columns: year, label, companies."""
+    store = BucketStore(spark, sink)
+    filed = store.read(store.record(), "filers", spark.createDataFrame([], "companyId long, year long, label string, rows long").schema)
+    return filed.groupBy("year", "label").agg(F.count(F.lit(1)).alias("companies"))
 
 
 def orphan_alerts(streams: dict[str, DataFrame], companies: DataFrame, sink: str, checkpoint: str,

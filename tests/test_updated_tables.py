@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formtally.plans import incremental, reports
 from formtally.sources.buckets import BucketStore, merge_sums
 from formtally.sources.tables import Tables, form_schema, load_tables
-from formtally.streaming.forms import quarterly_sums, read_form_stream
+from formtally.streaming.forms import filers_per_quarter, quarterly_sums, read_filers, read_form_stream
 from frames import assert_same, spark_rows
 
 
@@ -69,3 +69,15 @@ def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
         stream = read_form_stream(spark, str(tmp_path / "arrived"), "RA")
         quarterly_sums(stream, str(tmp_path / "sums"), str(tmp_path / "progress")).awaitTermination()
     assert BucketStore(spark, str(tmp_path / "sums")).record().number == 2
+
+
+def test_filers_are_counted_without_stream_state(spark, tmp_path):
+    incoming, sink, checkpoint = (f"{tmp_path}/{name}" for name in ("incoming", "filers", "checkpoint"))
+    for companies in ([1, 1, 2], [2, 3]):
+        rows = [(i, company, dt.date(2024, 3, 31), dt.datetime(2024, 4, 1)) for i, company in enumerate(companies)]
+        filed = spark.createDataFrame(rows, "id long, companyId long, period date, created_at timestamp")
+        filed.write.mode("append").parquet(incoming)
+        query = filers_per_quarter(read_form_stream(spark, incoming, "RA"), sink, checkpoint)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert [tuple(r) for r in read_filers(spark, sink).collect()] == [(2024, "Q1", 3)]
