@@ -30,7 +30,7 @@ from formtally.sources.tables import Tables
 MARK_FORMAT = "%Y%m%dT%H%M%S.%f"
 SUM_KEYS = ["companyId", "period", "year"]
 CELLS = "report-cells"
-CELL_SCHEMA = "ref string, name string, inn bigint, year bigint, label string, form string, metrics array<struct<metric:string,value:double>>"
+CELL_SCHEMA = "ref string, name string, inn bigint, year bigint, label string, form string, metrics array<double>"
 
 
 def _new_sums(tables: Tables, form: str, after: str | None, upto: dt.datetime, start: dt.date | None, catalog: Catalog) -> DataFrame:

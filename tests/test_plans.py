@@ -53,3 +53,8 @@ def test_no_cartesian_products(spark, sf001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = formatted(jobs.top_companies_by_claims(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_packed_metrics_carry_no_names(spark, sf001):
+    cells = reports.packed_keyed(load_tables(spark, sf001), load_tables(spark, sf001).roster, "2024-03-01", "2024-06-01")
+    assert cells.schema["metrics"].dataType.simpleString() == "array<double>"
