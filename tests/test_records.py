@@ -5,10 +5,11 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from formtally.operators import records
 from formtally.operators import roster as R
-from formtally.operators.numbering import numbered
+from formtally.operators.numbering import numbered, renumbered
 
 
 def lines_of(spark, text, parts=3, gap=1):
@@ -48,9 +49,23 @@ def test_roster_fields_keep_their_line_breaks(spark):
 
 
 def test_numbers_follow_the_order(spark):
-    from pyspark.sql import functions as F
-
     rows = spark.range(1000, numPartitions=7).select((F.col("id") * 7919 % 1000).alias("v"))
     got = {r["v"]: r["n"] for r in numbered(rows, [F.desc("v")], "n").collect()}
     assert got == {v: 999 - v for v in range(1000)}
     assert numbered(rows.limit(0), [F.asc("v")]).count() == 0
+
+
+def test_lines_of_one_record_each_do_not_move(spark, tmp_path):
+    (tmp_path / "report.csv").write_text("".join(f'r{i},"ООО ""А{i}""",{i}\n' for i in range(20_000)))
+    lines = spark.read.text(str(tmp_path / "report.csv")).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    found = renumbered(records.csv_records(lines), "line_no", "n").select("n", "line").collect()
+    # Nothing sorts them here, so rows that had moved would come in another order.
+    assert [tuple(r) for r in found] == [(i, f'r{i},"ООО ""А{i}""",{i}') for i in range(20_000)]
+    assert [r["line"] for r in records.csv_records(lines).collect()] == [r["line"] for r in found]
+
+
+def test_renumbered_closes_gaps(spark):
+    ids = [i for i in range(30_000) if i % 7 or i > 20_000] + [(1 << 33) + i for i in range(0, 9000, 2)]
+    rows = spark.createDataFrame([(i,) for i in ids], "id long").repartition(5)
+    assert [r["id"] for r in renumbered(rows, "id", "n").orderBy("n").collect()] == ids
+    assert {r["n"] for r in renumbered(rows, "id", "n").collect()} == set(range(len(ids)))
