@@ -1,47 +1,69 @@
-"""Nearest names by shared three-character pieces, exact and without comparing all pairs.
+"""Nearest names by shared three-character pieces, exact and with nothing kept for each pair of names.
 
-Two names are as similar as the part of their pieces that both hold.  Pieces are ordered by how few names
-hold them.  Names that are at least so similar must share a piece among the first few of each, so an index of
-those first pieces finds every candidate.  The search starts with a high similarity, where the first
-pieces are few and rare, and goes on with lower ones only for names that have found none.
+Two names are as similar as the part of their pieces that both hold.  Both sides are dealt into parts, and every
+part of the one meets every part of the other.  There an index of the pieces counts what a name shares with all
+names of the other part, and only the nearest one goes on.  So what moves between tasks are names, never pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally.functions.inn import is_blank
 from formtally.operators.roster import company_inns, integer_roster, normalised_name
-from formtally.session import fresh_dir
-
-#: Least similarities that are tried in turn, in tenths; 0 stands for a single shared piece.
-TENTHS = (8, 6, 4, 2, 1, 0)
-
-
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def name_pieces(name: str) -> "F.Column":
-    """The set of three-character substrings of a name; a shorter name is its own only piece."""
-    return F.expr(f"array_distinct(transform(sequence(1, greatest(length({name}) - 2, 1)), i -> substring({name}, i, 3)))")
-
-
-def _by_rarity(names: DataFrame, held: DataFrame) -> DataFrame:
-    """Names with their pieces, rarest first.  ``held`` counts the names that hold a piece."""
-    rare = names.select("name", F.explode(name_pieces("name")).alias("piece")).join(held, "piece", "left")
-    return rare.groupBy("name").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "piece"))).alias("p")) \
-        .select("name", F.col("p.piece").alias("pieces"))
-
-
-def _first_pieces(names: DataFrame, tenths: int) -> DataFrame:
-    """One row for each piece of which a name as similar as ``tenths`` must share at least one."""
-    size = F.size("pieces")
-    shared = F.greatest(F.ceil(size * tenths / 10), F.lit(1)).cast("int")
-    return names.select("name", size.alias("size"), F.explode(F.slice("pieces", 1, size - shared + 1)).alias("piece"))
+from formtally.session import kept
+
+#: So many names are looked up together, and so many are looked up in.
+WANTED_PART = 1 << 14
+KNOWN_PART = 1 << 15
+
+
+def _pieces(names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct three-character pieces of each name, as its place in ``names`` and a number for the piece.
+
+    A shorter name is its own only piece, filled up with zeros."""
+    points = np.frombuffer("".join(f"{name}\0\0" for name in names).encode("utf-32-le"), np.uint32).astype(np.int64) + 1
+    lengths = np.array([len(name) for name in names])
+    starts = np.cumsum(lengths + 2) - lengths - 2
+    for filler in (0, 1):
+        points[starts + lengths + filler] = 0
+    counts = np.maximum(lengths - 2, 1)
+    rows = np.repeat(np.arange(len(names)), counts)
+    at = np.arange(len(rows)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    codes = points[at] | points[at + 1] << 21 | points[at + 2] << 42
+    order = np.lexsort((codes, rows))
+    rows, codes = rows[order], codes[order]
+    new = np.append(True, (rows[1:] != rows[:-1]) | (codes[1:] != codes[:-1]))
+    return rows[new], codes[new]
+
+
+def _nearest(wanted: pa.Table, known: pa.Table) -> pa.Table:
+    """For each wanted name that shares a piece with a known one, the nearest of these."""
+    found = []
+    if len(wanted) and len(known):
+        known = known.sort_by("id")  # the first of equally similar ones has the smallest id
+        rows, codes = _pieces(known["name"].to_pylist())
+        sizes, order = np.bincount(rows), np.argsort(codes)
+        holders = rows[order]
+        pieces, starts = np.unique(codes[order], return_index=True)
+        ends = np.append(starts[1:], len(holders))
+        names = wanted["name"].to_pylist()
+        rows, codes = _pieces(names)
+        at = np.minimum(np.searchsorted(pieces, codes), len(pieces) - 1)
+        held, cuts = pieces[at] == codes, np.searchsorted(rows, np.arange(len(names) + 1))
+        for name, first, last in zip(names, cuts, cuts[1:]):
+            lists = [holders[starts[piece]:ends[piece]] for piece in at[first:last][held[first:last]]]
+            if lists:
+                both = np.bincount(np.concatenate(lists), minlength=len(sizes))
+                similarity = both / (last - first + sizes - both)
+                best = int(similarity.argmax())
+                found.append((name, best, similarity[best]))
+    names, places, similarities = zip(*found) if found else ((), (), ())
+    return pa.table({"name": pa.array(names, pa.string()), "id": known["id"].take(pa.array(places, pa.int64())),
+                     "similarity": pa.array(similarities, pa.float64())})
 
 
 def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -49,27 +71,21 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Equal similarities go to the smallest id.  Names that share no piece with any known one are left out.
     Columns: name, id, similarity (shared pieces / pieces of either)."""
-    entries = _kept(known.groupBy("name").agg(F.min("id").alias("id")), "known-names")
-    held = _kept(entries.select(F.explode(name_pieces("name")).alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("names")), "pieces")
-    index = _kept(_by_rarity(entries, held).join(entries, "name"), "name-index")
-    left = _kept(_by_rarity(wanted.select("name").distinct(), held), "wanted-names")
-    found = None
-    for tenths in TENTHS:
-        queries = _first_pieces(left, tenths).select("piece", F.col("name").alias("wanted"), F.col("size").alias("wanted_size"))
-        smaller, larger = F.least("size", "wanted_size"), F.greatest("size", "wanted_size")
-        pairs = _first_pieces(index, tenths).join(queries, "piece").where(smaller * 10 >= larger * tenths).select("wanted", "name").distinct()
-        compared = pairs.join(index, "name").join(left.select(F.col("name").alias("wanted"), F.col("pieces").alias("own")), "wanted")
-        both = F.size(F.array_intersect("own", "pieces"))
-        similarity = both / (F.size("own") + F.size("pieces") - both)
-        best = compared.where(both > 0).groupBy("wanted").agg(F.min(F.struct((-similarity).alias("distance"), "id")).alias("b")) \
-            .select(F.col("wanted").alias("name"), F.col("b.id").alias("id"), (-F.col("b.distance")).alias("similarity")) \
-            .where(F.col("similarity") >= tenths / 10)
-        best = _kept(best, "nearest-names")
-        found = best if found is None else found.unionByName(best)
-        left = _kept(left.join(best, "name", "left_anti"), "wanted-names")
-        if left.isEmpty():
-            break
-    return found
+    entries = kept(known.where("name is not null").groupBy("name").agg(F.min("id").alias("id")), "known-names")
+    names = kept(wanted.where("name is not null").select("name").distinct(), "wanted-names")
+    known_parts, wanted_parts = entries.count() // KNOWN_PART + 1, names.count() // WANTED_PART + 1
+
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("name"), F.lit(parts))) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
+
+    left = dealt(names, "wanted_part", wanted_parts, "known_part", known_parts)
+    right = dealt(entries, "known_part", known_parts, "wanted_part", wanted_parts)
+    keys = ["wanted_part", "known_part"]
+    kind = entries.schema["id"].dataType.simpleString()
+    best = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_nearest, f"name string, id {kind}, similarity double")
+    return best.groupBy("name").agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "id")).alias("b")) \
+        .select("name", F.col("b.id").alias("id"), (-F.col("b.distance")).alias("similarity"))
 
 
 def unmatched_entries(roster: DataFrame, companies: DataFrame) -> DataFrame:
@@ -78,9 +94,9 @@ def unmatched_entries(roster: DataFrame, companies: DataFrame) -> DataFrame:
     INNs are compared as integers; a row without an integer INN matches none.  Case, spacing and quote style of
     names don't count.  Columns: line_no, ref, name, inn, nearest_id, nearest_name, similarity."""
     matched = integer_roster(roster).join(company_inns(companies).select("inn"), "inn", "left_semi").select("line_no")
-    open_rows = _kept(roster.join(matched, "line_no", "left_anti")
+    open_rows = kept(roster.join(matched, "line_no", "left_anti")
                       .select("line_no", "ref", F.col("name").alias("typed"), "inn", normalised_name("name").alias("name")), "unmatched-rows")
-    known = _kept(companies.select("id", normalised_name("name").alias("name")).where(~is_blank("name")), "company-names")
+    known = kept(companies.select("id", normalised_name("name").alias("name")).where(~is_blank("name")), "company-names")
     nearest = nearest_names(open_rows.where(~is_blank("name")), known)
     named = nearest.join(companies.select("id", F.col("name").alias("nearest_name")), "id")
     return open_rows.join(named, "name", "left").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from formtally.catalog import CATALOG_A, FORMS
 from formtally.operators.estimates import estimate_form
+from formtally.operators import nearest_names as nearest_names_module
 from formtally.operators.nearest_names import nearest_names, unmatched_entries
 from formtally.plans import jobs, reports
 from formtally.sources.tables import Tables, load_tables
@@ -38,6 +39,18 @@ def test_nearest_names_equal_brute_force(spark):
     assert got == {n: found for n in wanted if (found := nearest(n, known))}
 
 
+def test_names_meet_across_parts(spark, monkeypatch):
+    # Made-up names that all share their first pieces.
+    monkeypatch.setattr(nearest_names_module, "WANTED_PART", 40)
+    monkeypatch.setattr(nearest_names_module, "KNOWN_PART", 70)
+    known = [(1000 - i, f'ооо "участник {i * 37 % 500}"') for i in range(300)]
+    wanted = [f'ооо "участник {i}-{i % 7}"' for i in range(150)]
+    found = nearest_names(spark.createDataFrame([(n,) for n in wanted], "name string"), spark.createDataFrame(known, "id long, name string"))
+    assert {r["name"]: (r["id"], r["similarity"]) for r in found.collect()} == {n: nearest(n, known) for n in wanted}
+    # Pairs of names would be 45,000 rows; none of the joined rows are pairs.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_unmatched_entries_on_tables(spark, odd):
     t = load_tables(spark, odd)
     got = {r["line_no"]: r for r in unmatched_entries(t.roster, t.companies).collect()}
