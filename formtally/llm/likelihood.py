@@ -102,43 +102,58 @@ class Network:
     def run(self, around: np.ndarray, classes: np.ndarray, gradient: Network | None = None) -> np.ndarray:
         """Log-probability of each class given those around it; adds the slopes of their mean to ``gradient``."""
         inputs, first, first_bias, second, second_bias = self.parts
-        hidden = np.tanh(sum(table[column] for table, column in zip(inputs, around)))
-        group, member = np.divmod(classes, self.groups)
-        scores = hidden @ first.T + first_bias
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        odds /= odds.sum(axis=1, keepdims=True)
+        # In order of their groups, the words of a group are neighbours.
+        order = np.argsort(classes // self.groups, kind="stable")
+        around = around[:, order]
+        group, member = np.divmod(classes[order], self.groups)
+        cuts = np.searchsorted(group, np.arange(self.groups + 1)).tolist()
+        own = [(g, slice(start, end)) for g, (start, end) in enumerate(zip(cuts, cuts[1:])) if start < end]
         rows = np.arange(len(classes))
-        result = np.log(odds[rows, group] + 1e-30)
+        hidden = np.take(inputs[0], around[0], axis=0)
+        for table, column in zip(inputs[1:], around[1:]):
+            hidden += np.take(table, column, axis=0)
+        np.tanh(hidden, out=hidden)
+
+        odds = hidden @ first.T
+        odds += first_bias
+        softmax(odds)
+        logs = np.log(odds[rows, group] + 1e-30)
         if gradient:
-            error = -odds
+            error = np.negative(odds, out=odds)
             error[rows, group] += 1
             gradient.parts[1][:] = error.T @ hidden
             gradient.parts[2][:] = error.sum(axis=0)
             back = error @ first
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(self.groups + 1))
-        for g in range(self.groups):
-            own = order[cuts[g]:cuts[g + 1]]
-            if len(own):
-                scores = hidden[own] @ second[g].T + second_bias[g]
-                odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-                odds /= odds.sum(axis=1, keepdims=True)
-                result[own] += np.log(odds[np.arange(len(own)), member[own]] + 1e-30)
-                if gradient:
-                    error = -odds
-                    error[np.arange(len(own)), member[own]] += 1
-                    gradient.parts[3][g] = error.T @ hidden[own]
-                    gradient.parts[4][g] = error.sum(axis=0)
-                    back[own] += error @ second[g]
+        for g, words in own:
+            np.matmul(hidden[words], second[g].T, out=odds[words])
+            odds[words] += second_bias[g]
+        softmax(odds)
+        logs += np.log(odds[rows, member] + 1e-30)
         if gradient:
+            error = np.negative(odds, out=odds)
+            error[rows, member] += 1
+            for g, words in own:
+                gradient.parts[3][g] = error[words].T @ hidden[words]
+                gradient.parts[4][g] = error[words].sum(axis=0)
+                back[words] += error[words] @ second[g]
             back *= 1 - hidden * hidden
+            units = np.ascontiguousarray(back.T, dtype=np.float64)
             for table, column in zip(gradient.parts[0], around):
                 for unit in range(HIDDEN):
-                    table[:, unit] = np.bincount(column, weights=back[:, unit], minlength=len(table))
+                    table[:, unit] = np.bincount(column, weights=units[unit], minlength=len(table))
             gradient.weights /= len(classes)
+        result = np.empty_like(logs)
+        result[order] = logs
         return result
 
 
+def softmax(scores: np.ndarray) -> None:
+    """Turn each row of scores into the odds of its columns, in place."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of the values of each text."""
     total = np.concatenate([[0], np.cumsum(values)])
@@ -182,6 +197,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network.start(vocabulary), 0
         slopes, past = Network(np.zeros_like(network.weights), network.groups), np.full_like(network.weights, 1e-6)
+        step = np.empty_like(past)
         for batch in batches:
             for _, part in slices(batch.column(0)):
                 hashes, offsets = word_hashes(part)
@@ -190,8 +206,12 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
                 for at in range(0, len(classes), BATCH):
                     slopes.weights[:] = 0
                     network.run(around[:, at:at + BATCH], classes[at:at + BATCH], slopes)
-                    past += slopes.weights ** 2
-                    network.weights += RATE * slopes.weights / np.sqrt(past)
+                    np.multiply(slopes.weights, slopes.weights, out=step)
+                    past += step
+                    np.sqrt(past, out=step)
+                    np.divide(slopes.weights, step, out=step)
+                    step *= RATE
+                    network.weights += step
                 seen += len(classes)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([network.weights])], ["seen", "weights"])
