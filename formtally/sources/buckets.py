@@ -66,6 +66,13 @@ class BucketStore:
         kept = {b: f for b, f in record.folders.get(table, {}).items() if int(b) not in buckets}
         return Record(record.number, record.mark, {**record.folders, table: {**kept, **{b: f"{folder}/bucket={b}" for b in written}}})
 
+    def append(self, record: Record, table: str, rows: DataFrame) -> Record:
+        """Add ``rows`` to a table that only grows, whose folders are numbered as they come.  Returns the record to commit."""
+        folder = f"{self.path}/{table}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder)
+        folders = record.folders.get(table, {})
+        return Record(record.number, record.mark, {**record.folders, table: {**folders, str(len(folders)): folder}})
+
     def commit(self, record: Record, mark: str) -> None:
         """Make ``record`` the state that readers see.  Fails if another run has committed meanwhile."""
         draft, files = hadoop_path(self.spark, f"{self.path}/commits/draft-{uuid.uuid4().hex[:12]}")

@@ -8,9 +8,10 @@ rows.  Sinks are Parquet folders:
 * append-only outputs use the file sink, whose commit log makes each micro-batch
   land exactly once;
 * sums and counts are a table updated in place: each batch rewrites the buckets it touches
-  and commits its batch id with them, so a replayed batch changes nothing.
+  and commits its batch id with them, so a replayed batch changes nothing;
+* submissions without re-deliveries are such a table too, to which each batch adds a folder.
 
-State that must cover all history (exact de-duplication by id) lives in the state store; ``STREAM_CONF`` selects the RocksDB store so
+The ids of late rows and alerts, which are few, live in the state store; ``STREAM_CONF`` selects the RocksDB store so
 state spills to local disk and is checkpointed incrementally.
 """
 
@@ -26,11 +27,13 @@ from formtally.catalog import CATALOG_A, Catalog
 from formtally.functions.periods import report_label, report_year
 from formtally.operators.quality import late_days
 from formtally.operators.rollup import attach_company, field_sums, metric_columns
+from formtally.session import kept
 from formtally.sources.buckets import BucketStore, merge_sums
 from formtally.sources.tables import form_schema
 
 SUM_KEYS = ["companyId", "period", "year"]
 FILER_KEYS = ["companyId", "year", "label"]
+UNIQUE = "unique"
 
 STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -89,12 +92,32 @@ def read_quarterly_sums(spark: SparkSession, sink: str, companies: DataFrame, ca
 
 
 def dedup_forms(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Drop re-delivered submissions: each id is emitted once, all columns unchanged,
-    append-only."""
-    unique = rows.dropDuplicates(["id"])
-    writer = unique.writeStream.outputMode("append").format("parquet") \
-        .option("path", sink).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    """Drop re-delivered submissions: each id is emitted once, all columns unchanged, append-only.
+
+    Only ids are compared, within the batch and with those emitted before; a row moves only if its id comes
+    again.  Every batch adds a folder to the table at ``sink`` and commits its number with it, so a batch
+    that is replayed after a stop emits nothing twice.  Read the result with ``read_unique``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store = BucketStore(batch.sparkSession, sink)
+        record = store.record()
+        if record.mark is not None and int(record.mark) >= batch_id:
+            return
+        emitted = store.read(record, UNIQUE, batch.schema).select("id", F.lit(True).alias("emitted"))
+        ids = batch.select("id", F.lit(False).alias("emitted")).unionByName(emitted)
+        again = kept(ids.groupBy("id").agg(F.count(F.lit(1)).alias("times"), F.max("emitted").alias("emitted"))
+                     .where("times > 1").select(F.col("id").alias("known"), "emitted"), "repeated-ids")
+        same = F.col("id").eqNullSafe(F.col("known"))
+        once = batch.join(again, same, "left_anti")
+        first = batch.join(again.where("not emitted"), same, "left_semi").dropDuplicates(["id"])
+        store.commit(store.append(record, UNIQUE, once.unionByName(first)), str(batch_id))
+
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
+
+
+def read_unique(spark: SparkSession, sink: str, form: str) -> DataFrame:
+    """The rows of one form that ``dedup_forms`` has emitted so far."""
+    store = BucketStore(spark, sink)
+    return store.read(store.record(), UNIQUE, form_schema(form))
 
 
 def _tagged(streams: dict[str, DataFrame]) -> DataFrame:
