@@ -102,12 +102,7 @@ class Network:
     def run(self, around: np.ndarray, classes: np.ndarray, gradient: Network | None = None) -> np.ndarray:
         """Log-probability of each class given those around it; adds the slopes of their mean to ``gradient``."""
         inputs, first, first_bias, second, second_bias = self.parts
-        # In order of their groups, the words of a group are neighbours.
-        order = np.argsort(classes // self.groups, kind="stable")
-        around = around[:, order]
-        group, member = np.divmod(classes[order], self.groups)
-        cuts = np.searchsorted(group, np.arange(self.groups + 1)).tolist()
-        own = [(g, slice(start, end)) for g, (start, end) in enumerate(zip(cuts, cuts[1:])) if start < end]
+        group, member = np.divmod(classes, self.groups)
         rows = np.arange(len(classes))
         hidden = np.take(inputs[0], around[0], axis=0)
         for table, column in zip(inputs[1:], around[1:]):
@@ -117,33 +112,39 @@ class Network:
         odds = hidden @ first.T
         odds += first_bias
         softmax(odds)
-        logs = np.log(odds[rows, group] + 1e-30)
+        result = np.log(odds[rows, group] + 1e-30)
         if gradient:
             error = np.negative(odds, out=odds)
             error[rows, group] += 1
             gradient.parts[1][:] = error.T @ hidden
             gradient.parts[2][:] = error.sum(axis=0)
             back = error @ first
+
+        # In this order the words of a group are neighbours.
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(self.groups + 1)).tolist()
+        own = [(g, slice(start, end)) for g, (start, end) in enumerate(zip(cuts, cuts[1:])) if start < end]
+        member, near = member[order], hidden[order]
         for g, words in own:
-            np.matmul(hidden[words], second[g].T, out=odds[words])
+            np.matmul(near[words], second[g].T, out=odds[words])
             odds[words] += second_bias[g]
         softmax(odds)
-        logs += np.log(odds[rows, member] + 1e-30)
+        result[order] += np.log(odds[rows, member] + 1e-30)
         if gradient:
             error = np.negative(odds, out=odds)
             error[rows, member] += 1
+            slopes = np.empty_like(near)
             for g, words in own:
-                gradient.parts[3][g] = error[words].T @ hidden[words]
+                gradient.parts[3][g] = error[words].T @ near[words]
                 gradient.parts[4][g] = error[words].sum(axis=0)
-                back[words] += error[words] @ second[g]
+                np.matmul(error[words], second[g], out=slopes[words])
+            back[order] += slopes
             back *= 1 - hidden * hidden
             units = np.ascontiguousarray(back.T, dtype=np.float64)
             for table, column in zip(gradient.parts[0], around):
                 for unit in range(HIDDEN):
                     table[:, unit] = np.bincount(column, weights=units[unit], minlength=len(table))
             gradient.weights /= len(classes)
-        result = np.empty_like(logs)
-        result[order] = logs
         return result
 
 
@@ -208,10 +209,9 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
                     network.run(around[:, at:at + BATCH], classes[at:at + BATCH], slopes)
                     np.multiply(slopes.weights, slopes.weights, out=step)
                     past += step
-                    np.sqrt(past, out=step)
-                    np.divide(slopes.weights, step, out=step)
-                    step *= RATE
-                    network.weights += step
+                    slopes.weights *= RATE
+                    slopes.weights /= np.sqrt(past, out=step)
+                    network.weights += slopes.weights
                 seen += len(classes)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([network.weights])], ["seen", "weights"])
