@@ -37,6 +37,10 @@ class BucketStore:
     def bucket(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with their ``bucket``, each bucket in one task."""
+        return rows.withColumn("bucket", self.bucket(key)).repartition("bucket")
+
     def buckets_of(self, rows: DataFrame, key: str) -> list[int]:
         """The buckets that the keys of ``rows`` fall in."""
         return [r[0] for r in rows.select(self.bucket(key)).distinct().collect()]
@@ -58,9 +62,12 @@ class BucketStore:
         return self.spark.read.schema(schema).parquet(*wanted) if wanted else self.spark.createDataFrame([], schema)
 
     def write(self, record: Record, table: str, rows: DataFrame, key: str, buckets: list[int]) -> Record:
-        """Write ``rows`` as the new content of ``buckets``.  Returns the record to commit."""
+        """Write ``rows`` as the new content of ``buckets``.  Returns the record to commit.
+
+        Rows that already have come through ``dealt`` do not move again."""
         folder = f"{self.path}/{table}/{uuid.uuid4().hex[:12]}"
-        rows.withColumn("bucket", self.bucket(key)).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        placed = rows if "bucket" in rows.columns else self.dealt(rows, key)
+        placed.write.partitionBy("bucket").parquet(folder)
         place, files = hadoop_path(self.spark, folder)
         written = {s.getPath().getName().removeprefix("bucket=") for s in files.listStatus(place) if s.isDirectory()}
         kept = {b: f for b, f in record.folders.get(table, {}).items() if int(b) not in buckets}
@@ -88,6 +95,8 @@ def merge_sums(store: BucketStore, record: Record, table: str, sums: DataFrame,
     touched = store.buckets_of(sums, keys[0])
     if not touched:
         return record
-    both = store.read(record, table, sums.schema, touched).unionByName(sums)
+    # A key has two rows at most, so adding them up first would save nothing on the way to the buckets.
+    both = store.dealt(store.read(record, table, sums.schema, touched).unionByName(sums), keys[0])
     values = [c for c in sums.columns if c not in keys]
-    return store.write(record, table, both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values]).select(sums.columns), keys[0], touched)
+    merged = both.groupBy("bucket", *keys).agg(*[F.sum(c).alias(c) for c in values]).select(*sums.columns, "bucket")
+    return store.write(record, table, merged, keys[0], touched)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formtally.plans import incremental, reports
-from formtally.sources.buckets import BucketStore, merge_sums
+from formtally.sources.buckets import BucketStore, Record, merge_sums
 from formtally.sources.tables import Tables, form_schema, load_tables
 from formtally.streaming.forms import filers_per_quarter, quarterly_sums, read_filers, read_form_stream
 from frames import assert_same, spark_rows
@@ -81,3 +81,12 @@ def test_filers_are_counted_without_stream_state(spark, tmp_path):
         query.awaitTermination()
         assert not query.lastProgress["stateOperators"]
     assert [tuple(r) for r in read_filers(spark, sink).collect()] == [(2024, "Q1", 3)]
+
+
+def test_merged_sums_move_once(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(BucketStore, "write", lambda store, record, table, rows, key, buckets: written.append(rows) or record)
+    merge_sums(BucketStore(spark, str(tmp_path)), Record(), "sums", spark.range(100).selectExpr("id AS k", "id AS n"), ["k"])
+    # They are dealt to the buckets that the table is written in, and added up there.
+    assert "bucket" in written[0].columns
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
