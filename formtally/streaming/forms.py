@@ -9,9 +9,9 @@ rows.  Sinks are Parquet folders:
   land exactly once;
 * sums and counts are a table updated in place: each batch rewrites the buckets it touches
   and commits its batch id with them, so a replayed batch changes nothing;
-* submissions without re-deliveries are such a table too, to which each batch adds a folder.
+* submissions without re-deliveries and alerts are such tables too, to which each batch adds a folder.
 
-The ids of late rows and alerts, which are few, live in the state store; ``STREAM_CONF`` selects the RocksDB store so
+The ids of late rows, which are few, live in the state store; ``STREAM_CONF`` selects the RocksDB store so
 state spills to local disk and is checkpointed incrementally.
 """
 
@@ -34,6 +34,8 @@ from formtally.sources.tables import form_schema
 SUM_KEYS = ["companyId", "period", "year"]
 FILER_KEYS = ["companyId", "year", "label"]
 UNIQUE = "unique"
+SUBMISSION = ["form", "id"]
+ALERTS, ALERT_SCHEMA = "alerts", "form string, id long, companyId long, period date, created_at timestamp"
 
 STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -131,6 +133,28 @@ def _tagged(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _once_each(sink: str, table: str):
+    """Adds the submissions of each batch to a table at ``sink``: each form and id once, and each batch only once.
+
+    Those emitted before come in as form and id alone."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store = BucketStore(batch.sparkSession, sink)
+        record = store.record()
+        if record.mark is not None and int(record.mark) >= batch_id:
+            return
+        emitted = store.read(record, table, batch.schema).select(*SUBMISSION, F.lit(True).alias("emitted"))
+        both = batch.withColumn("emitted", F.lit(False)).unionByName(emitted, allowMissingColumns=True)
+        others = [c for c in batch.columns if c not in SUBMISSION]
+        new = both.groupBy(*SUBMISSION).agg(F.max("emitted").alias("emitted"), *[F.first(c).alias(c) for c in others]).where("not emitted")
+        store.commit(store.append(record, table, new.select(*batch.columns)), str(batch_id))
+    return add
+
+
+def _read_submissions(spark: SparkSession, sink: str, table: str, schema: str) -> DataFrame:
+    store = BucketStore(spark, sink)
+    return store.read(store.record(), table, spark.createDataFrame([], schema).schema)
+
+
 def split_late_rows(streams: dict[str, DataFrame], main_sink: str, late_sink: str, checkpoint: str,
                     available_now: bool = True) -> list[StreamingQuery]:
     """Route rows arriving 90 days or more after their period to a side table (one row
@@ -173,10 +197,14 @@ def read_filers(spark: SparkSession, sink: str) -> DataFrame:
 
 def orphan_alerts(streams: dict[str, DataFrame], companies: DataFrame, sink: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Alert once per form and submission id naming a company missing from the register."""
+    """Alert once per form and submission id naming a company missing from the register.
+
+    Read the alerts with ``read_alerts``."""
     register = companies.select(F.col("id").alias("companyId"))
-    alerts = _tagged(streams).join(register, "companyId", "left_anti").dropDuplicates(["form", "id"]) \
-        .select("form", "id", "companyId", "period", "created_at")
-    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", sink) \
-        .option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    alerts = _tagged(streams).join(register, "companyId", "left_anti").select("form", "id", "companyId", "period", "created_at")
+    return _run(alerts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_once_each(sink, ALERTS)), available_now)
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts so far.  Columns: form, id, companyId, period, created_at."""
+    return _read_submissions(spark, sink, ALERTS, ALERT_SCHEMA)
