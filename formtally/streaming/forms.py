@@ -9,10 +9,7 @@ rows.  Sinks are Parquet folders:
   land exactly once;
 * sums and counts are a table updated in place: each batch rewrites the buckets it touches
   and commits its batch id with them, so a replayed batch changes nothing;
-* submissions without re-deliveries and alerts are such tables too, to which each batch adds a folder.
-
-The ids of late rows, which are few, live in the state store; ``STREAM_CONF`` selects the RocksDB store so
-state spills to local disk and is checkpointed incrementally.
+* submissions without re-deliveries, late rows and alerts are such tables too, to which each batch adds a folder.
 """
 
 from __future__ import annotations
@@ -36,17 +33,7 @@ FILER_KEYS = ["companyId", "year", "label"]
 UNIQUE = "unique"
 SUBMISSION = ["form", "id"]
 ALERTS, ALERT_SCHEMA = "alerts", "form string, id long, companyId long, period date, created_at timestamp"
-
-STREAM_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
-def configure(spark: SparkSession) -> None:
-    """Session settings for the streaming jobs (set before a checkpoint is first used)."""
-    for key, value in STREAM_CONF.items():
-        spark.conf.set(key, value)
+LATE, LATE_SCHEMA = "late", f"{ALERT_SCHEMA}, days_late int"
 
 
 def read_form_stream(spark: SparkSession, folder: str, form: str, files_per_batch: int | None = None) -> DataFrame:
@@ -158,14 +145,11 @@ def _read_submissions(spark: SparkSession, sink: str, table: str, schema: str) -
 def split_late_rows(streams: dict[str, DataFrame], main_sink: str, late_sink: str, checkpoint: str,
                     available_now: bool = True) -> list[StreamingQuery]:
     """Route rows arriving 90 days or more after their period to a side table (one row
-    per form and id, with days_late); on-time rows go unchanged to a main table per form."""
-    queries = []
-    late = _tagged(streams).withColumn("days_late", late_days()).where(F.col("days_late") >= 0) \
-        .dropDuplicates(["form", "id"])
-    queries.append(_run(
-        late.writeStream.outputMode("append").format("parquet").option("path", late_sink)
-        .option("checkpointLocation", f"{checkpoint}/late"), available_now,
-    ))
+    per form and id, with days_late); on-time rows go unchanged to a main table per form.
+
+    Read the side table with ``read_late_rows``."""
+    late = _tagged(streams).withColumn("days_late", late_days()).where(F.col("days_late") >= 0)
+    queries = [_run(late.writeStream.option("checkpointLocation", f"{checkpoint}/late").foreachBatch(_once_each(late_sink, LATE)), available_now)]
     for form, stream in streams.items():
         on_time = stream.where(late_days() < 0)
         queries.append(_run(
@@ -175,6 +159,11 @@ def split_late_rows(streams: dict[str, DataFrame], main_sink: str, late_sink: st
     return queries
 
 
+def read_late_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The late rows so far.  Columns: form, id, companyId, period, created_at, days_late."""
+    return _read_submissions(spark, sink, LATE, LATE_SCHEMA)
+
+
 def filers_per_quarter(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count companies with at least one RA row per report quarter, continuously; late
     rows still count in their quarter.
